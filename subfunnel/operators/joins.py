@@ -1,0 +1,31 @@
+"""Join helpers that keep hot keys and large sides off a single task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def dimension(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a dimension for broadcast when its row count is within ``max_rows``.
+
+    The count is taken once, on the (small, fixed) dimension; beyond the bound the
+    dimension is returned unmarked and Spark joins it by shuffle.
+    """
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
+
+
+def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING ``key``, with rows whose key is NULL kept
+    out of the shuffle.
+
+    NULL never matches, so those rows get NULL right-hand columns directly. Without
+    the split every NULL-key row would hash to the same shuffle partition.
+    """
+    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    right_cols = [c for c in right.columns if c != key]
+    types = dict(right.dtypes)
+    unkeyed = left.where(F.col(key).isNull()).select(
+        "*", *[F.lit(None).cast(types[c]).alias(c) for c in right_cols]
+    )
+    return keyed.unionByName(unkeyed.select(*keyed.columns))
