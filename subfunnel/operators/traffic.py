@@ -35,6 +35,12 @@ def attributed_sessions(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> D
     )
 
 
+def traffic_current_span(cfg: ReportConfig) -> P.Span:
+    """Traffic has no upper date bound: the date-key cutoff already ends it, and a session
+    whose key is yesterday but whose local start is today keeps its own day."""
+    return P.Span(P.current_span(cfg).label, cfg.current_start, None)
+
+
 def traffic(attributed: DataFrame, spans: list[P.Span], cfg: ReportConfig) -> DataFrame:
     """Session rows and distinct visitors per (period, day, channel levels, country).
 
@@ -61,7 +67,7 @@ def traffic_distinct(attributed: DataFrame, spans: list[P.Span], cfg: ReportConf
 def daily_traffic(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Sessions and distinct visitors per day, channel levels and country, from
     1 January three years back up to yesterday."""
-    return traffic(attributed_sessions(inputs, cfg), [P.current_span(cfg)], cfg).drop("period")
+    return traffic(attributed_sessions(inputs, cfg), [traffic_current_span(cfg)], cfg).drop("period")
 
 
 def prior_year_traffic(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:

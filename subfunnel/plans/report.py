@@ -67,7 +67,7 @@ def merged_families(inputs: Inputs, cfg: ReportConfig) -> dict[str, tuple[DataFr
         # groups on one key. De-duplicating those aggregated rows alone is the same.
         terms = terms.distinct()
     return {
-        "traffic": (tr.traffic(attributed, both, cfg), ["sessions", "visitors"]),
+        "traffic": (tr.traffic(attributed, [tr.traffic_current_span(cfg), both[1]], cfg), ["sessions", "visitors"]),
         "signups": (tr.signups(inputs, attributed, both, cfg), ["signups"]),
         "starts": (subs.starts(enriched, both, cfg), sc.subs_names()),
         "payments": (subs.payments(enriched, both, cfg), sc.subs_names("_payment")),
