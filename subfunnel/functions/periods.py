@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from subfunnel.config import MERGED, Profile, ReportConfig
 from subfunnel.functions.dates import add_years
 
+__all__ = ["Span", "add_years", "current_span", "envelope", "prior_span", "shift_forward", "tag"]
+
 
 @dataclass(frozen=True)
 class Span:

@@ -27,7 +27,7 @@ def classify_coupons(coupon_dim: DataFrame) -> DataFrame:
 def couponed_transactions(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
     """Transactions carrying a real coupon (key above 0 and present in coupon_dim),
     with the coupon's type. The coupon dimension is broadcast when small."""
-    coupons = dimension(classify_coupons(inputs.coupon_dim), cfg.broadcast_max_rows)
+    coupons = dimension(inputs, "coupon_dim", classify_coupons(inputs.coupon_dim), cfg.broadcast_max_rows)
     tx = inputs.subscription_transactions.where(F.col("dim_coupon_key") > 0)
     return tx.join(coupons, "dim_coupon_key", "inner")
 
@@ -142,8 +142,9 @@ def enrich_subscriptions(
     subs = ranking.latest_flag(
         inputs.subscription_dim, CONTRACT, _contract_order(), SUB_KEY, "is_latest_in_contract"
     )
-    channels = dimension(inputs.channel_dim, cfg.broadcast_max_rows)
+    channels = dimension(inputs, "channel_dim", inputs.channel_dim, cfg.broadcast_max_rows)
     geo = dimension(
+        inputs, "geo_network",
         inputs.geo_network.select("dim_geo_network_key", F.col("country").alias("geonetwork_country")),
         cfg.broadcast_max_rows,
     )
@@ -193,6 +194,7 @@ def enrich_subscriptions_stacked(
     anchor = subscription_anchor_date(inputs).scalar()
     subs = inputs.subscription_dim.where(F.to_date(START) < anchor)
     geo = dimension(
+        inputs, "geo_network",
         inputs.geo_network.select("dim_geo_network_key", F.col("country").alias("geonetwork_country")),
         cfg.broadcast_max_rows,
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dimension(dim: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a dimension for broadcast when its row count is within ``max_rows``.
+def dimension(inputs, table: str, dim: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``dim`` (derived from the input ``table``) for broadcast when the table has
+    at most ``max_rows`` rows.
 
-    The count is taken once, on the (small, fixed) dimension; beyond the bound the
-    dimension is returned unmarked and Spark joins it by shuffle.
+    The count is taken once per run on the stored dimension; beyond the bound ``dim``
+    is returned unmarked and Spark joins it by shuffle.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if inputs.broadcastable(table, max_rows) else dim
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

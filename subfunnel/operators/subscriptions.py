@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subfunnel.config import STACKED, ReportConfig
+from subfunnel.config import MERGED, STACKED, Profile, ReportConfig
 from subfunnel.functions import periods as P
 from subfunnel.operators import enrich
 from subfunnel.operators.joins import dimension
@@ -155,7 +155,7 @@ def prior_year_terminations(inputs: Inputs, cfg: ReportConfig = ReportConfig())
 # Stacked-form families.
 
 def _with_channels(prepared: DataFrame, inputs: Inputs, cfg: ReportConfig, how: str) -> DataFrame:
-    channels = dimension(inputs.channel_dim, cfg.broadcast_max_rows)
+    channels = dimension(inputs, "channel_dim", inputs.channel_dim, cfg.broadcast_max_rows)
     return prepared.join(channels, "dim_channel_key", how)
 
 
@@ -175,36 +175,52 @@ def _anchored(df: DataFrame, day: str, lo: Column, hi: Column | None, bucket: st
     return df.where(cond).select("*", F.lit(STACKED.current_label).alias("period"), F.col(bucket).alias("calendar_date"))
 
 
+def starts_distinct_family(prepared: DataFrame, inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+    """Stacked-form starts of ``prepared`` records (see
+    :func:`enrich.enrich_subscriptions_stacked`) with period ``C``."""
+    rows = _with_channels(prepared, inputs, cfg, "left").where(F.col("plan_change") == F.lit(False))
+    lo, _ = stacked_anchor_spans(inputs, cfg, cfg.starts_year_offset, False)
+    return distinct_subscription_counts(_anchored(rows, "start_date", lo, None, "start_date"), subs_names(), cfg)
+
+
+def payments_distinct_family(prepared: DataFrame, inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+    """Stacked-form first payments of ``prepared`` records with period ``C``."""
+    rows = _with_channels(prepared, inputs, cfg, "left").where(F.col("plan_change") == F.lit(False))
+    lo, hi = stacked_anchor_spans(inputs, cfg, -cfg.stacked_years, True)
+    day = "non_trivial_payment_date"
+    return distinct_subscription_counts(_anchored(rows, day, lo, hi, day), subs_names("_payment"), cfg)
+
+
+def terminations_stacked_family(prepared: DataFrame, inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+    """Stacked-form terminations of ``prepared`` records (which must carry
+    ``is_contract_latest``) with period ``C``; records with an unknown channel are
+    dropped after ranking."""
+    rows = _with_channels(prepared, inputs, cfg, "inner")
+    span = P.Span(STACKED.current_label, cfg.stacked_start, cfg.as_of)
+    return terminations(rows, [span], cfg, "is_contract_latest")
+
+
 def daily_starts_distinct(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Stacked-form starts per day: distinct subscription keys, records starting from
     1 January ``starts_year_offset`` years from the latest start date (all records are
     already before it)."""
-    prepared = _with_channels(enrich.enrich_subscriptions_stacked(inputs, cfg, rank="none"), inputs, cfg, "left")
-    lo, _ = stacked_anchor_spans(inputs, cfg, cfg.starts_year_offset, False)
-    rows = _anchored(prepared.where(F.col("plan_change") == F.lit(False)), "start_date", lo, None, "start_date")
-    return distinct_subscription_counts(rows, subs_names(), cfg).drop("period")
+    prepared = enrich.enrich_subscriptions_stacked(inputs, cfg, rank="none")
+    return starts_distinct_family(prepared, inputs, cfg).drop("period")
 
 
 def daily_payments_distinct(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Stacked-form first non-trivial payments per payment day: distinct subscription
     keys, payments from 1 January two years before the latest start date up to it."""
-    prepared = _with_channels(enrich.enrich_subscriptions_stacked(inputs, cfg, rank="none"), inputs, cfg, "left")
-    lo, hi = stacked_anchor_spans(inputs, cfg, -cfg.stacked_years, True)
-    rows = _anchored(
-        prepared.where(F.col("plan_change") == F.lit(False)), "non_trivial_payment_date", lo, hi,
-        "non_trivial_payment_date",
-    )
-    return distinct_subscription_counts(rows, subs_names("_payment"), cfg).drop("period")
+    prepared = enrich.enrich_subscriptions_stacked(inputs, cfg, rank="none")
+    return payments_distinct_family(prepared, inputs, cfg).drop("period")
 
 
 def daily_terminations_stacked(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Stacked-form terminations per day over two calendar years up to yesterday.
 
-    Contracts are ranked after preparation, with all NULL contract ids as one group;
-    records with an unknown channel are dropped after ranking."""
-    prepared = _with_channels(enrich.enrich_subscriptions_stacked(inputs, cfg, rank="latest"), inputs, cfg, "inner")
-    span = P.Span(STACKED.current_label, cfg.stacked_start, cfg.as_of)
-    return terminations(prepared, [span], cfg, "is_contract_latest").drop("period")
+    Contracts are ranked after preparation, with all NULL contract ids as one group."""
+    prepared = enrich.enrich_subscriptions_stacked(inputs, cfg, rank="latest")
+    return terminations_stacked_family(prepared, inputs, cfg).drop("period")
 
 
 def _shift(df: DataFrame, names: list[str], cfg: ReportConfig) -> DataFrame:
@@ -224,3 +240,61 @@ def shift_prior_terminations(inputs: Inputs, cfg: ReportConfig = ReportConfig())
     cols = ["calendar_date", "platform_group", *DIMENSIONS, "terminations_ly"]
     return out.select(*cols)
 
+
+
+# All merged-form subscription families in one pass.
+
+STARTS, PAYMENTS, TERMINATIONS = "starts", "payments", "terminations"
+
+
+def subscription_families(enriched: DataFrame, cfg: ReportConfig, profile: Profile = MERGED) -> DataFrame:
+    """Starts, first payments and terminations of both periods in one aggregation.
+
+    Every enriched record is tagged once per (family, period) it counts in, with that
+    family's calendar date, and one ``groupBy`` over (family, period, day, dimensions)
+    computes every family: the six conditional counts ``c1``..``c6`` (starts and
+    payments) and the terminations of the two platform groups, ``term_per_record`` and
+    ``term_other``, kept apart. The records are read, enriched and shuffled once
+    instead of once per family.
+    """
+    current = P.current_span(cfg, profile)
+    prior = P.prior_span(cfg, profile)
+    prior_excl = P.prior_span(cfg, profile, inclusive=False)
+    platform = F.col("subscription_platform")
+    group = (
+        F.when(platform == F.lit(cfg.per_record_platform), F.lit(PER_RECORD))
+        .when(platform.isNotNull() & F.col("is_latest_in_contract").eqNullSafe(True), F.lit(OTHER))
+    )
+    rows = enriched.withColumn("platform_group", group)
+    not_change = F.col("plan_change") == F.lit(False)
+    start, pay, term = F.col("start_date"), F.col("non_trivial_payment_date"), F.col("termination_date")
+    plan = [
+        (STARTS, current, start, start, not_change),
+        (STARTS, prior, start, start, not_change),
+        (PAYMENTS, current, start, pay, not_change),
+        (PAYMENTS, prior, start, pay, not_change),
+        (TERMINATIONS, current, term, term, F.col("platform_group").isNotNull()),
+        (TERMINATIONS, prior_excl, term, term, F.col("platform_group").isNotNull()),
+    ]
+    pre = F.lit(False)
+    tags = []
+    for family, span, filter_day, bucket_day, cond in plan:
+        holds = cond & P.envelope(filter_day, [span])
+        pre = pre | holds
+        moved = P.add_years(bucket_day, span.shift_years, cfg.leap_day) if span.shift_years else bucket_day
+        tags.append(F.when(holds, F.struct(
+            F.lit(family).alias("family"), F.lit(span.label).alias("period"), moved.alias("calendar_date")
+        )))
+    tagged = rows.where(pre).select(
+        "*", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_tag")
+    ).select("*", "_tag.family", "_tag.period", "_tag.calendar_date").drop("_tag")
+    conds = _conditions(cfg)
+    measures = [
+        (F.count(F.lit(1)) if i == 2 else F.sum(F.when(c, 1))).cast("long").alias(f"c{i + 1}")
+        for i, c in enumerate(conds)
+    ]
+    return tagged.groupBy("family", *KEYS).agg(
+        *measures,
+        F.sum(F.when(F.col("platform_group") == PER_RECORD, 1)).cast("long").alias("term_per_record"),
+        F.sum(F.when(F.col("platform_group") == OTHER, 1)).cast("long").alias("term_other"),
+    )

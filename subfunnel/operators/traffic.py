@@ -14,13 +14,6 @@ from subfunnel.sources.tables import Inputs
 SID = "sessionid"
 
 
-def _channels(inputs: Inputs) -> DataFrame:
-    """Attribution rows hash-partitioned by session id. The attribution join and the
-    signup pre-aggregation both need this layout, so the shuffle is planned once and
-    reused."""
-    return inputs.session_channel.repartition(SID)
-
-
 def attributed_sessions(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Sessions whose date key is before ``as_of``, each paired with every attribution
     row of its session id, or once with NULL channels when it has none.
@@ -28,7 +21,7 @@ def attributed_sessions(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> D
     Both sides are large, so Spark joins them by shuffle on the session id.
     """
     sessions = inputs.web_sessions.where(F.col("date") < F.lit(cfg.as_of_key))
-    joined = sessions.join(_channels(inputs), SID, "left")
+    joined = sessions.join(inputs.session_channel, SID, "left")
     return joined.select(
         F.to_date("date_aest").alias("session_date"), SID, "fullvisitorid", "geonetwork_country",
         *CHANNEL_LEVELS,
@@ -105,7 +98,7 @@ def signups(inputs: Inputs, attributed: DataFrame, spans: list[P.Span], cfg: Rep
     """
     tagged = _signup_days(inputs, spans, cfg)
     countries = attributed.groupBy(SID, "geonetwork_country").agg(F.count(F.lit(1)).alias("_na"))
-    levels = _channels(inputs).groupBy(SID, *CHANNEL_LEVELS).agg(F.count(F.lit(1)).alias("_nb"))
+    levels = inputs.session_channel.groupBy(SID, *CHANNEL_LEVELS).agg(F.count(F.lit(1)).alias("_nb"))
     keyed = (
         tagged.where(F.col(SID).isNotNull())
         .join(countries, SID, "left")
@@ -147,7 +140,7 @@ def signups_total(inputs: Inputs, spans: list[P.Span], cfg: ReportConfig) -> Dat
     """
     tagged = _signup_days(inputs, spans, cfg)
     session_rows = inputs.web_sessions.groupBy(SID).agg(F.count(F.lit(1)).alias("_ns"))
-    channel_rows = _channels(inputs).groupBy(SID).agg(F.count(F.lit(1)).alias("_nc"))
+    channel_rows = inputs.session_channel.groupBy(SID).agg(F.count(F.lit(1)).alias("_nc"))
     keyed = (
         tagged.where(F.col(SID).isNotNull())
         .join(session_rows, SID, "left")

@@ -53,37 +53,65 @@ def pad(
     return family.select(*out)
 
 
-def merged_families(inputs: Inputs, cfg: ReportConfig) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The five merged-form families, each holding both periods."""
+def pad_subscription_families(families: DataFrame, columns: list[str], cfg: ReportConfig) -> DataFrame:
+    """Lay the single-pass subscription aggregate out in the report's ``columns``.
+
+    Each row belongs to one (family, period); its counts fill that family's columns for
+    that period and every other measure is 0. Terminations of the two platform groups
+    are combined here: with ``dedupe_rows`` equal counts report once, as the stack's
+    whole-row de-duplication does, since those are the only rows of the stack that can
+    be identical; otherwise they add up.
+    """
+    fam, period = F.col("family"), F.col("period")
+    cur, pri = F.lit(MERGED.current_label), F.lit(MERGED.prior_label)
+    tb, to = F.col("term_per_record"), F.col("term_other")
+    both = F.coalesce(tb, F.lit(0)) + F.coalesce(to, F.lit(0))
+    terms = F.when(tb == to, tb).otherwise(both) if cfg.dedupe_rows else both
+    slots: dict[str, Column] = {}
+    for family, suffix in ((subs.STARTS, ""), (subs.PAYMENTS, "_payment")):
+        for i, name in enumerate(sc.subs_names(suffix)):
+            value = F.col(f"c{i + 1}")
+            slots[name] = F.when((fam == family) & (period == cur), value)
+            slots[name + "_ly"] = F.when((fam == family) & (period == pri), value)
+    slots["terminations"] = F.when((fam == subs.TERMINATIONS) & (period == cur), terms)
+    slots["terminations_ly"] = F.when((fam == subs.TERMINATIONS) & (period == pri), terms)
+    out = []
+    for c in columns:
+        if c in sc.REPORT_KEYS:
+            out.append(F.col(c))
+        elif c in slots:
+            cond_value = slots[c]
+            out.append(cond_value.otherwise(F.lit(0)).cast("long").alias(c))
+        else:
+            out.append(F.lit(0).cast("long").alias(c))
+    return families.select(*out)
+
+
+def merged_stack(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+    """The ten merged-form families, padded to the report's columns and stacked.
+
+    Traffic and signups share the attributed sessions; the three subscription families
+    come from one enrichment and one aggregation."""
+    columns = list(sc.REPORT_KEYS) + sc.MERGED_MEASURES
     both = [P.current_span(cfg, MERGED), P.prior_span(cfg, MERGED)]
-    ends_before_cutoff = [P.current_span(cfg, MERGED), P.prior_span(cfg, MERGED, inclusive=False)]
     attributed = tr.attributed_sessions(inputs, cfg)
-    enriched = enrich.enrich_subscriptions(inputs, cfg)
-    terms = subs.terminations(enriched, ends_before_cutoff, cfg, "is_latest_in_contract").drop("platform_group")
-    if cfg.dedupe_rows:
-        # The stack's whole-row de-duplication. Every other family has one row per key
-        # and fills a measure no other family fills with a count of at least 1, so the
-        # only rows that can be identical are equal counts of the two termination
-        # groups on one key. De-duplicating those aggregated rows alone is the same.
-        terms = terms.distinct()
-    return {
-        "traffic": (tr.traffic(attributed, [tr.traffic_current_span(cfg), both[1]], cfg), ["sessions", "visitors"]),
-        "signups": (tr.signups(inputs, attributed, both, cfg), ["signups"]),
-        "starts": (subs.starts(enriched, both, cfg), sc.subs_names()),
-        "payments": (subs.payments(enriched, both, cfg), sc.subs_names("_payment")),
-        "terminations": (terms, ["terminations"]),
-    }
+    traffic = tr.traffic(attributed, [tr.traffic_current_span(cfg), both[1]], cfg)
+    signups = tr.signups(inputs, attributed, both, cfg)
+    families = subs.subscription_families(enrich.enrich_subscriptions(inputs, cfg), cfg)
+    return union_all([
+        pad(traffic, ["sessions", "visitors"], columns, MERGED),
+        pad(signups, ["signups"], columns, MERGED),
+        pad_subscription_families(families, columns, cfg),
+    ])
 
 
 def funnel_report_merged(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """The published daily funnel report: one row per (period, day, seven dimensions),
     each measure summed over the stacked families (NULL only if NULL in every
     contributing row)."""
-    columns = list(sc.REPORT_KEYS) + sc.MERGED_MEASURES
-    stack = union_all([
-        pad(df, measures, columns, MERGED) for df, measures in merged_families(inputs, cfg).values()
-    ])
-    summed = stack.groupBy(*sc.REPORT_KEYS).agg(*[F.sum(m).alias(m) for m in sc.MERGED_MEASURES])
+    summed = merged_stack(inputs, cfg).groupBy(*sc.REPORT_KEYS).agg(
+        *[F.sum(m).alias(m) for m in sc.MERGED_MEASURES]
+    )
     return summed.select(F.lit(cfg.last_date).alias("last_date"), *sc.REPORT_KEYS, *sc.MERGED_MEASURES)
 
 
@@ -94,14 +122,16 @@ def funnel_report_true_counts(inputs: Inputs, cfg: ReportConfig = ReportConfig()
 
 
 def stacked_families(inputs: Inputs, cfg: ReportConfig) -> list[tuple[DataFrame, list[str]]]:
-    """The five stacked-form current families, each tagged with period ``C``."""
-    c = F.lit(STACKED.current_label).alias("period")
+    """The five stacked-form current families, each with period ``C``. The three
+    subscription families share one preparation of the records."""
+    prepared = enrich.enrich_subscriptions_stacked(inputs, cfg, rank="latest")
+    attributed = tr.attributed_sessions(inputs, cfg)
     return [
-        (subs.daily_payments_distinct(inputs, cfg).select(c, "*"), sc.subs_names("_payment")),
-        (subs.daily_starts_distinct(inputs, cfg).select(c, "*"), sc.subs_names()),
-        (tr.daily_traffic_distinct(inputs, cfg).select(c, "*"), ["sessions", "visitors"]),
-        (tr.daily_signups_total(inputs, cfg).select(c, "*"), ["signups"]),
-        (subs.daily_terminations_stacked(inputs, cfg).drop("platform_group").select(c, "*"), ["terminations"]),
+        (subs.payments_distinct_family(prepared, inputs, cfg), sc.subs_names("_payment")),
+        (subs.starts_distinct_family(prepared, inputs, cfg), sc.subs_names()),
+        (tr.traffic_distinct(attributed, [tr.stacked_traffic_span(cfg)], cfg), ["sessions", "visitors"]),
+        (tr.signups_total(inputs, [tr.stacked_signup_span(cfg)], cfg), ["signups"]),
+        (subs.terminations_stacked_family(prepared, inputs, cfg).drop("platform_group"), ["terminations"]),
     ]
 
 

@@ -9,7 +9,7 @@ wrong report.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +69,25 @@ class Inputs:
     coupon_dim: DataFrame
     channel_dim: DataFrame
     geo_network: DataFrame
+    _row_counts: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def row_count(self, table: str) -> int:
+        """Row count of a (small) input, taken once per run and remembered."""
+        if table not in self._row_counts:
+            self._row_counts[table] = getattr(self, table).count()
+        return self._row_counts[table]
+
+    def broadcastable(self, table: str, max_rows: int) -> bool:
+        """Whether a dimension is small enough to send whole to every task."""
+        return self.row_count(table) <= max_rows
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Inputs":
         """Validate and narrow already-loaded frames keyed by table name."""
-        return cls(**{f.name: conform(frames[f.name], f.name) for f in fields(cls)})
+        return cls(**{t: conform(frames[t], t) for t in sc.INPUT_TABLES})
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if not f.name.startswith("_")}
 
 
 def load_inputs(spark: SparkSession, base: str) -> Inputs:
