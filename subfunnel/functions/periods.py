@@ -77,7 +77,10 @@ def tag(
         )
         for s in spans
     ])
-    return df.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_span")).select(
+    # Explode every slot and drop the empty ones afterwards: this stays in generated
+    # code, where filtering the array with a lambda would be interpreted per row.
+    exploded = df.select("*", F.explode(tags).alias("_span")).where(F.col("_span").isNotNull())
+    return exploded.select(
         *[F.col(c) for c in df.columns], F.col("_span.period"), F.col("_span.calendar_date")
     )
 

@@ -285,9 +285,11 @@ def subscription_families(enriched: DataFrame, cfg: ReportConfig, profile: Profi
         tags.append(F.when(holds, F.struct(
             F.lit(family).alias("family"), F.lit(span.label).alias("period"), moved.alias("calendar_date")
         )))
-    tagged = rows.where(pre).select(
-        "*", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_tag")
-    ).select("*", "_tag.family", "_tag.period", "_tag.calendar_date").drop("_tag")
+    tagged = (
+        rows.where(pre).select("*", F.explode(F.array(*tags)).alias("_tag"))
+        .where(F.col("_tag").isNotNull())
+        .select("*", "_tag.family", "_tag.period", "_tag.calendar_date").drop("_tag")
+    )
     conds = _conditions(cfg)
     measures = [
         (F.count(F.lit(1)) if i == 2 else F.sum(F.when(c, 1))).cast("long").alias(f"c{i + 1}")
