@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subfunnel.config import ReportConfig
-from subfunnel.operators import enrich, subscriptions as subs, traffic as tr
-from subfunnel.plans import report
+from subfunnel.operators import diagnostics, enrich, subscriptions as subs, traffic as tr
+from subfunnel.plans import cohorts, report, summaries
+from subfunnel.sources import validation
 from subfunnel.sources.tables import load_inputs
 
 DEFAULT = ReportConfig()
@@ -175,3 +176,98 @@ def funnel_report_stacked(spark: SparkSession, base: str, cfg: ReportConfig = DE
 
 def funnel_report_refresh(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return report.funnel_report_refresh(spark, base, cfg)
+
+
+# Input diagnostics.
+
+def dimension_orphans(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return diagnostics.dimension_orphans(_inputs(spark, base))
+
+
+def attribution_multiplicity(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return diagnostics.attribution_multiplicity(_inputs(spark, base))
+
+
+def signup_session_coverage(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return diagnostics.signup_session_coverage(_inputs(spark, base))
+
+
+def session_date_key_mismatch(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return diagnostics.session_date_key_mismatch(_inputs(spark, base))
+
+
+def top_visitors(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return diagnostics.top_visitors(_inputs(spark, base))
+
+
+def validate_inputs(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return validation.validate_stored_inputs(spark, base)
+
+
+# Report roll-ups and guards.
+
+def yoy_daily_comparison(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.yoy_daily_comparison(funnel_report_merged(spark, base, cfg))
+
+
+def year_to_date_comparison(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.year_to_date_comparison(funnel_report_merged(spark, base, cfg), cfg.as_of)
+
+
+def funnel_totals_by_channel(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.funnel_totals_by_channel(funnel_report_merged(spark, base, cfg))
+
+
+def monthly_funnel_summary(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.monthly_funnel_summary(funnel_report_merged(spark, base, cfg))
+
+
+def top_channel_details(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.top_channel_details(daily_traffic(spark, base, cfg))
+
+
+def report_consistency_check(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.report_consistency_check(funnel_report_merged(spark, base, cfg))
+
+
+def report_restatement_diff(
+    spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, earlier_as_of=None
+) -> DataFrame:
+    """The report as of ``cfg.as_of`` against a run a week earlier (or ``earlier_as_of``)."""
+    import datetime as dt
+
+    earlier = cfg.replace(as_of=earlier_as_of or cfg.as_of - dt.timedelta(days=7))
+    inputs = _inputs(spark, base)
+    return summaries.report_restatement_diff(
+        report.funnel_report_merged(inputs, earlier), report.funnel_report_merged(inputs, cfg), earlier.as_of
+    )
+
+
+# Cohorts and conversion.
+
+def termination_cohorts(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.termination_cohorts(_inputs(spark, base), cfg)
+
+
+def trial_conversion_by_month(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.trial_conversion_by_month(_inputs(spark, base), cfg)
+
+
+def contract_history(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.contract_history(_inputs(spark, base))
+
+
+def coupon_type_mix(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.coupon_type_mix(daily_starts(spark, base, cfg))
+
+
+def signup_to_subscription_conversion(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.signup_to_subscription_conversion(_inputs(spark, base))
+
+
+def coupon_redemptions_daily(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.coupon_redemptions_daily(_inputs(spark, base), cfg)
+
+
+def payment_delay_quantiles(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.payment_delay_quantiles(_inputs(spark, base), cfg)
