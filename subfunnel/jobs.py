@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subfunnel.config import ReportConfig
 from subfunnel.operators import diagnostics, enrich, subscriptions as subs, traffic as tr
-from subfunnel.plans import cohorts, report, summaries
+from subfunnel.plans import cohorts, identity, models, report, summaries
 from subfunnel.sources import validation
+from subfunnel.streaming import streams
 from subfunnel.sources.tables import load_inputs
 
 DEFAULT = ReportConfig()
@@ -271,3 +272,47 @@ def coupon_redemptions_daily(spark: SparkSession, base: str, cfg: ReportConfig =
 
 def payment_delay_quantiles(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return cohorts.payment_delay_quantiles(_inputs(spark, base), cfg)
+
+
+# Approximate, graph and model queries.
+
+def approx_daily_visitors(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return tr.approx_daily_visitors(_inputs(spark, base), cfg)
+
+
+def approx_monthly_visitors(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return tr.approx_monthly_visitors(_inputs(spark, base), cfg)
+
+
+def visitor_identity_clusters(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return identity.visitor_identity_clusters(_inputs(spark, base))
+
+
+def churn_risk_scores(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return models.churn_risk_scores(_inputs(spark, base), cfg)
+
+
+def signup_propensity(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return models.signup_propensity(_inputs(spark, base), cfg)
+
+
+# Streaming jobs over the export folder. Each resumes from its checkpoint under the
+# shared checkpoint folder, so rerunning it reads only files not yet processed.
+
+def ingest_web_sessions(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return streams.ingest_web_sessions(spark, base, glob="web_sessions.parquet")
+
+
+def streaming_daily_traffic(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    inputs = _inputs(spark, base)
+    return streams.streaming_daily_traffic(spark, base, inputs.session_channel, cfg, glob="web_sessions.parquet")
+
+
+def streaming_daily_signups(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return streams.streaming_daily_signups(spark, base, _inputs(spark, base), cfg, glob="user_signups.parquet")
+
+
+def streaming_first_coupon(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return streams.streaming_first_coupon(
+        spark, base, _inputs(spark, base), cfg, glob="subscription_transactions.parquet"
+    )

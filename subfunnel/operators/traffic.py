@@ -170,3 +170,26 @@ def shift_prior_traffic(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> D
 def shift_prior_signups(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     return P.shift_forward(daily_signups_total(inputs, cfg), ["signups"], cfg.leap_day)
 
+
+
+def approx_daily_visitors(inputs: Inputs, cfg: ReportConfig = ReportConfig(), rsd: float = 0.01) -> DataFrame:
+    """As :func:`daily_traffic`, with visitors estimated by a HyperLogLog++ sketch.
+
+    Sketches combine map-side and need no per-visitor shuffle, so the family
+    recomputes cheaply at any scale; ``rsd`` is the sketch's relative standard
+    deviation (0.01 keeps the error well under 5%)."""
+    attributed = attributed_sessions(inputs, cfg)
+    tagged = P.tag(attributed, F.col("session_date"), F.col("session_date"), [traffic_current_span(cfg)], cfg.leap_day)
+    return tagged.groupBy("calendar_date", *TRAFFIC_DIMS).agg(
+        F.count(SID).alias("sessions"),
+        F.approx_count_distinct("fullvisitorid", rsd).alias("visitors_approx"),
+    )
+
+
+def approx_monthly_visitors(inputs: Inputs, cfg: ReportConfig = ReportConfig(), rsd: float = 0.0039) -> DataFrame:
+    """Estimated distinct visitors per (month, channel) over the traffic window: a
+    figure the daily report cannot add up to, since visitors repeat across days."""
+    attributed = attributed_sessions(inputs, cfg).where(F.col("session_date") >= F.lit(cfg.current_start))
+    return attributed.groupBy(F.trunc("session_date", "month").alias("month"), "channel").agg(
+        F.approx_count_distinct("fullvisitorid", rsd).alias("visitors_approx")
+    )

@@ -108,14 +108,14 @@ def report_consistency_check(report: DataFrame) -> DataFrame:
     ly_cols = [m for m in sc.MERGED_MEASURES if m.endswith("_ly")]
     base_cols = [m for m in sc.MERGED_MEASURES if not m.endswith("_ly")]
     mix = F.when(_is_current(), _any_nonzero(ly_cols)).otherwise(_any_nonzero(base_cols))
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*sc.REPORT_KEYS))
+    counted = report.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*sc.REPORT_KEYS)))
     rules = F.array(
-        F.when(copies > 1, F.lit("key_repeat")),
+        F.when(F.col("_copies") > 1, F.lit("key_repeat")),
         F.when(F.greatest(*over), F.lit("parts_over_total")),
         F.when(F.greatest(*annual), F.lit("annual_over_parent")),
         F.when(mix, F.lit("period_mix")),
     )
-    exploded = report.select(*sc.REPORT_KEYS, F.explode(rules).alias("rule"))
+    exploded = counted.select(*sc.REPORT_KEYS, F.explode(rules).alias("rule"))
     return exploded.where(F.col("rule").isNotNull())
 
 
@@ -126,12 +126,16 @@ def report_restatement_diff(earlier: DataFrame, later: DataFrame, earlier_as_of:
 
     def side(df: DataFrame, tag: str) -> DataFrame:
         rows = df.where(F.col("calendar_date") < F.lit(cutoff))
-        return rows.select(*sc.REPORT_KEYS, *[_period_value(m).cast("long").alias(f"{m}_{tag}") for m in HEADLINE])
+        return rows.select(
+            *[F.col(k).alias(f"{k}_{tag}") for k in sc.REPORT_KEYS],
+            *[_period_value(m).cast("long").alias(f"{m}_{tag}") for m in HEADLINE],
+        )
 
     a, b = side(earlier, "t1"), side(later, "t2")
-    cond = [a[k].eqNullSafe(b[k]) for k in sc.REPORT_KEYS]
+    # Keys are matched NULL-safely: NULL dimensions are real report keys.
+    cond = [F.col(f"{k}_t1").eqNullSafe(F.col(f"{k}_t2")) for k in sc.REPORT_KEYS]
     joined = a.join(b, cond, "full_outer").select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in sc.REPORT_KEYS],
+        *[F.coalesce(F.col(f"{k}_t1"), F.col(f"{k}_t2")).alias(k) for k in sc.REPORT_KEYS],
         *[F.coalesce(F.col(f"{m}_{t}"), F.lit(0)).alias(f"{m}_{t}") for m in HEADLINE for t in ("t1", "t2")],
     )
     changed = F.greatest(*[F.col(f"{m}_t1") != F.col(f"{m}_t2") for m in HEADLINE])
