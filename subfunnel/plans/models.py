@@ -44,7 +44,7 @@ def _as_levels(df: DataFrame, categories: list[str]) -> DataFrame:
     return df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit("(null)")).alias(f"_{c}_s") for c in categories])
 
 
-def _probability() -> F.Column:
+def positive_probability() -> F.Column:
     """Probability of the positive class from a fitted classifier's output."""
     return vector_to_array(F.col("probability"))[1]
 
@@ -68,7 +68,7 @@ def churn_risk_scores(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> Dat
     recent = data.where((F.col("start_date") >= F.lit(train_end)) & (F.col("start_date") < F.lit(score_end)))
     model = _categorical_pipeline(CHURN_FEATURES).fit(train)
     return model.transform(recent).select(
-        enrich.SUB_KEY, _probability().cast("double").alias("churn_score")
+        enrich.SUB_KEY, positive_probability().cast("double").alias("churn_score")
     )
 
 
@@ -86,14 +86,18 @@ def visitor_features(inputs: Inputs, cfg: ReportConfig, before: dt.date) -> Data
     channel = inputs.session_channel.groupBy("sessionid").agg(F.min("channel").alias("channel"))
     s = s.join(channel, "sessionid", "left")
     first = F.min(F.struct("date_aest", "sessionid", "channel", "geonetwork_country"))
-    return s.groupBy("fullvisitorid").agg(
-        F.count(F.lit(1)).cast("double").alias("sessions"),
-        F.count_distinct(F.to_date("date_aest")).cast("double").alias("active_days"),
-        F.coalesce(F.sum("pageviews"), F.lit(0)).cast("double").alias("pageviews"),
+    counts = s.groupBy("fullvisitorid").agg(
+        F.count(F.lit(1)).alias("sessions_n"),
+        F.count_distinct(F.to_date("date_aest")).alias("_days"),
+        F.coalesce(F.sum("pageviews"), F.lit(0)).alias("_pages"),
         F.avg(F.col("channel").isNotNull().cast("double")).alias("attributed_share"),
         first.alias("_first"),
-    ).select(
-        "fullvisitorid", *VISITOR_COUNTS,
+    )
+    # Counts enter on a log scale, so a crawler's extreme history does not dominate.
+    return counts.select(
+        "fullvisitorid", "sessions_n",
+        F.log1p("sessions_n").alias("sessions"), F.log1p("_days").alias("active_days"),
+        F.log1p("_pages").alias("pageviews"), "attributed_share",
         F.col("_first.channel").alias("first_channel"), F.col("_first.geonetwork_country").alias("first_country"),
     )
 
@@ -107,25 +111,35 @@ def visitor_signups(inputs: Inputs, lo: dt.date | None, hi: dt.date) -> DataFram
     return signups.select("sessionid").join(visitors, "sessionid").select("fullvisitorid").distinct()
 
 
+def signup_training_set(inputs: Inputs, cfg: ReportConfig, history_end: dt.date, horizon_days: int) -> DataFrame:
+    """Visitors' history before ``history_end`` with ``label`` = signed up within the
+    following ``horizon_days``."""
+    history = visitor_features(inputs, cfg, history_end)
+    later = visitor_signups(inputs, history_end, history_end + dt.timedelta(days=horizon_days))
+    labelled = history.join(later.withColumn("label", F.lit(1.0)), "fullvisitorid", "left").fillna(0.0, ["label"])
+    return _as_levels(labelled, VISITOR_CATEGORIES)
+
+
+def fit_signup_model(inputs: Inputs, cfg: ReportConfig, history_end: dt.date, horizon_days: int):
+    """A fitted pipeline scoring a visitor's history for a signup within the horizon."""
+    train = signup_training_set(inputs, cfg, history_end, horizon_days)
+    return _categorical_pipeline(VISITOR_CATEGORIES, VISITOR_COUNTS).fit(train)
+
+
 def signup_propensity(inputs: Inputs, cfg: ReportConfig = ReportConfig(), horizon_days: int = 180) -> DataFrame:
-    """Probability that each visitor signs up, from its session history.
+    """Probability that each visitor signs up within ``horizon_days``, from its session
+    history.
 
     The model learns how history up to ``T - horizon`` relates to signing up in the
     following ``horizon`` days, then scores every visitor's history up to ``T``.
-    Output: fullvisitorid, sessions (rows up to T), signed_up (a signup before T) and
+    Output: fullvisitorid, sessions (rows before T), signed_up (a signup before T) and
     propensity."""
-    cutoff = cfg.as_of - dt.timedelta(days=horizon_days)
-    history = visitor_features(inputs, cfg, cutoff)
-    later = visitor_signups(inputs, cutoff, cfg.as_of).withColumn("label", F.lit(1.0))
-    train = _as_levels(
-        history.join(later, "fullvisitorid", "left").fillna(0.0, ["label"]), VISITOR_CATEGORIES
-    )
-    model = _categorical_pipeline(VISITOR_CATEGORIES, VISITOR_COUNTS).fit(train)
+    model = fit_signup_model(inputs, cfg, cfg.as_of - dt.timedelta(days=horizon_days), horizon_days)
     now = _as_levels(visitor_features(inputs, cfg, cfg.as_of), VISITOR_CATEGORIES)
     signed = visitor_signups(inputs, None, cfg.as_of).withColumn("signed_up", F.lit(True))
     scored = model.transform(now).join(signed, "fullvisitorid", "left")
     return scored.select(
-        "fullvisitorid", F.col("sessions").cast("long").alias("sessions"),
+        "fullvisitorid", F.col("sessions_n").alias("sessions"),
         F.coalesce("signed_up", F.lit(False)).alias("signed_up"),
-        _probability().cast("double").alias("propensity"),
+        positive_probability().cast("double").alias("propensity"),
     )
