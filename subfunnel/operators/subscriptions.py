@@ -265,7 +265,11 @@ def subscription_families(enriched: DataFrame, cfg: ReportConfig, profile: Profi
         F.when(platform == F.lit(cfg.per_record_platform), F.lit(PER_RECORD))
         .when(platform.isNotNull() & F.col("is_latest_in_contract").eqNullSafe(True), F.lit(OTHER))
     )
-    rows = enriched.withColumn("platform_group", group)
+    # Dates every tagged record has somewhere in a window. It names only the record's
+    # own columns, so Catalyst pushes it below the lookups to the scan; the contract
+    # flag is still decided over all records.
+    dated = P.envelope(F.col("start_date"), [current, prior]) | P.envelope(F.col("termination_date"), [current, prior_excl])
+    rows = enriched.where(dated).withColumn("platform_group", group)
     not_change = F.col("plan_change") == F.lit(False)
     start, pay, term = F.col("start_date"), F.col("non_trivial_payment_date"), F.col("termination_date")
     plan = [
