@@ -96,13 +96,9 @@ def contract_record_sequence(inputs: Inputs) -> DataFrame:
     """Records of each contract numbered from the newest start, with the contract's
     record count. Records without a contract id are left out."""
     subs = inputs.subscription_dim.where(F.col(CONTRACT).isNotNull())
-    w = Window.partitionBy(CONTRACT)
-    ordered = w.orderBy(F.desc_nulls_first(START), F.desc(SUB_KEY))
-    return subs.select(
-        SUB_KEY, CONTRACT, START,
-        F.row_number().over(ordered).cast("long").alias("record_index"),
-        F.count(F.lit(1)).over(w).alias("contract_records"),
-    )
+    numbered = ranking.sequence(subs, [CONTRACT], [F.desc_nulls_first(START), F.desc(SUB_KEY)], "record_index")
+    counts = subs.groupBy(CONTRACT).agg(F.count(F.lit(1)).alias("contract_records"))
+    return numbered.join(counts, CONTRACT).select(SUB_KEY, CONTRACT, START, "record_index", "contract_records")
 
 
 def latest_contract_record(inputs: Inputs) -> DataFrame:
@@ -187,8 +183,8 @@ def enrich_subscriptions_stacked(
 
     ``rank="full"`` adds ``contract_rank``: the position among kept records of the same
     contract id (all NULL ids forming one group) by latest start, ties to the larger
-    key. Ordinary contracts are numbered by a window; the NULL group, which can hold a
-    large share of all records, by :func:`ranking.global_rank`. ``rank="latest"`` adds
+    key. :func:`ranking.sequence` numbers ordinary contracts by a window and the NULL
+    group, which can hold a large share of all records, by a distributed sort. ``rank="latest"`` adds
     only the boolean ``is_contract_latest`` (rank 1), computed by an aggregate.
     """
     anchor = subscription_anchor_date(inputs).scalar()
@@ -217,10 +213,5 @@ def enrich_subscriptions_stacked(
     if rank != "full":
         raise ValueError(f"rank must be 'full', 'latest' or 'none', not {rank!r}")
     order = [F.desc_nulls_first("_start_ts"), F.desc(SUB_KEY)]
-    with_id = ranking.sequence(
-        prepared.where(F.col(CONTRACT).isNotNull()), [CONTRACT], order, "contract_rank"
-    )
-    spark = inputs.subscription_dim.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    no_id = ranking.global_rank(prepared.where(F.col(CONTRACT).isNull()), order, "contract_rank", parts)
-    return with_id.unionByName(no_id).select(*STACKED_COLUMNS, "contract_rank")
+    ranked = ranking.sequence(prepared, [CONTRACT], order, "contract_rank")
+    return ranked.select(*STACKED_COLUMNS, "contract_rank")

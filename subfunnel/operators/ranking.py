@@ -19,10 +19,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence(df: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:
-    """Add ``name`` = position of the row in its group under ``order``, from 1."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+def sequence(
+    df: DataFrame, group: list[str], order: list[Column], name: str, partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = position of the row in its group under ``order``, from 1.
+
+    ``order`` must end with a unique key, so the numbering is a total order. Groups
+    NULL-equal on ``group`` are one group. Ordinary groups are numbered by a window
+    partitioned by the group. A group holding more rows than an average partition
+    (there are at most ``partitions`` of them, default the session's shuffle partitions)
+    would put that whole load on one task; those groups are numbered instead by one
+    range-partitioned sort on (group, order), where a row's number is its global
+    position minus its group's first position.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    # At most ``parts`` groups can each exceed total / parts rows, so this is small.
+    hot = sizes.where(F.col("_rows") * F.lit(parts) > total).select(
+        *[F.col(g).alias(f"_hot_{g}") for g in group]
+    ).withColumn("_hot", F.lit(True))
+    match = [F.col(g).eqNullSafe(F.col(f"_hot_{g}")) for g in group]
+    marked = df.join(F.broadcast(hot), match, "left").drop(*[f"_hot_{g}" for g in group])
+    normal = marked.where(F.col("_hot").isNull()).drop("_hot")
+    heavy = marked.where(F.col("_hot").isNotNull()).drop("_hot")
+    w = Window.partitionBy(*keys).orderBy(*order)
+    numbered = normal.withColumn(name, F.row_number().over(w).cast("long"))
+    ordered = [*[F.asc_nulls_first(g) for g in group], *order]
+    positioned = global_rank(heavy, ordered, "_gpos", parts)
+    starts = positioned.groupBy(*keys).agg(F.min("_gpos").alias("_start")).withColumnsRenamed(
+        {g: f"_s_{g}" for g in group}
+    )
+    hot_numbered = positioned.join(F.broadcast(starts), [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group])
+    hot_numbered = hot_numbered.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("long")).drop(
+        "_gpos", "_start", *[f"_s_{g}" for g in group]
+    )
+    return numbered.unionByName(hot_numbered.select(*numbered.columns))
 
 
 def latest_flag(
@@ -63,17 +97,17 @@ def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int)
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     # monotonically_increasing_id puts the partition index in the upper 31 bits and the
     # row's position within its partition in the lower 33 bits.
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    ranged = ranged.withColumn("_gr_mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_gr_part", F.shiftright(F.col("_gr_mid"), 33)).withColumn(
+        "_gr_pos", F.col("_gr_mid") - F.shiftleft(F.col("_gr_part"), 33)
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = ranged.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"))
+    before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_offset"))
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        ranged.join(F.broadcast(offsets), "_gr_part")
+        .withColumn(name, (F.col("_gr_offset") + F.col("_gr_pos") + 1).cast("long"))
+        .drop("_gr_mid", "_gr_part", "_gr_pos", "_gr_offset")
     )
 
 
