@@ -223,6 +223,10 @@ def monthly_funnel_summary(spark: SparkSession, base: str, cfg: ReportConfig = D
     return summaries.monthly_funnel_summary(funnel_report_merged(spark, base, cfg))
 
 
+def channel_funnel_conversion(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return summaries.channel_funnel_conversion(funnel_report_merged(spark, base, cfg))
+
+
 def top_channel_details(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return summaries.top_channel_details(daily_traffic(spark, base, cfg))
 
@@ -258,6 +262,10 @@ def contract_history(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT
     return cohorts.contract_history(_inputs(spark, base))
 
 
+def contract_plan_changes(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return cohorts.contract_plan_changes(_inputs(spark, base))
+
+
 def coupon_type_mix(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return cohorts.coupon_type_mix(daily_starts(spark, base, cfg))
 

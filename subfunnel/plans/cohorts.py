@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subfunnel.config import ReportConfig
 from subfunnel.functions.dates import key_to_date
-from subfunnel.operators import enrich
+from subfunnel.operators import enrich, ranking
 from subfunnel.sources.tables import Inputs
 
 
@@ -133,3 +133,37 @@ def payment_delay_quantiles(inputs: Inputs, cfg: ReportConfig = ReportConfig(),
     return rows.groupBy("initial_plan").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(
         "initial_plan", "records", F.col("_q")[0].cast("int").alias("p50_days"), F.col("_q")[1].cast("int").alias("p90_days")
     )
+
+
+def contract_plan_changes(inputs: Inputs) -> DataFrame:
+    """Per month and (from plan, to plan): how often a contract's record carries another
+    initial plan than the contract's record before it, and how many of those records are
+    flagged as plan changes.
+
+    Records of a contract are ordered by start (a NULL start counts as latest), ties to
+    the larger key; the month is the later record's start month. Consecutive records
+    are paired by a join on (contract, position), which hashes on both columns, so a
+    contract with a large share of all records is spread over many tasks; the
+    numbering itself splits such contracts the same way (:func:`ranking.sequence`).
+    """
+    contract, start, key = enrich.CONTRACT, enrich.START, enrich.SUB_KEY
+    subs = inputs.subscription_dim.where(F.col(contract).isNotNull()).select(
+        key, contract, start, "initial_plan", "plan_change"
+    )
+    order = [F.desc_nulls_first(start), F.desc(key), F.asc_nulls_first("initial_plan"),
+             F.asc_nulls_first("plan_change")]
+    numbered = ranking.sequence(subs, [contract], order, "_pos")
+    later = numbered.select(
+        contract, "_pos", F.col(start).alias("_start"), F.col("initial_plan").alias("to_plan"), "plan_change"
+    )
+    earlier = numbered.select(
+        contract, (F.col("_pos") - 1).alias("_pos"), F.col("initial_plan").alias("from_plan")
+    )
+    pairs = later.join(earlier, [contract, "_pos"])
+    changed = pairs.where(~F.col("from_plan").eqNullSafe(F.col("to_plan")))
+    return changed.groupBy(
+        F.trunc(F.to_date("_start"), "month").alias("month"), "from_plan", "to_plan"
+    ).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count(F.when(F.col("plan_change").eqNullSafe(True), 1)).alias("flagged_plan_change"),
+    )

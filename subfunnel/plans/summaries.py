@@ -65,6 +65,28 @@ def monthly_funnel_summary(report: DataFrame) -> DataFrame:
     )
 
 
+# The funnel's steps in order; each step's ratio is to the step before it.
+FUNNEL_STEPS = [("sessions", None), ("signups", "signup_rate"), ("total_subs", "start_rate"),
+                ("total_subs_payment", "payment_rate")]
+
+
+def channel_funnel_conversion(report: DataFrame) -> DataFrame:
+    """Per (month, channel) of the current period: sessions, signups, subscription
+    starts and first paid subscriptions, and each step's ratio to the step before it
+    (NULL when the step before has none). The steps count different populations on the
+    same days, so a ratio compares volumes rather than following individual visitors."""
+    month = F.trunc("calendar_date", "month").alias("month")
+    names = [m for m, _ in FUNNEL_STEPS]
+    sums = report.where(_is_current()).groupBy(month, "channel").agg(
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).cast("long").alias(m) for m in names]
+    )
+    ratios = [
+        F.when(F.col(prev) > 0, F.col(m).cast("double") / F.col(prev)).alias(rate)
+        for (prev, _), (m, rate) in zip(FUNNEL_STEPS, FUNNEL_STEPS[1:])
+    ]
+    return sums.select("month", "channel", *names, *ratios)
+
+
 def top_channel_details(daily_traffic: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` campaign details with the most sessions over the traffic window."""
     sums = daily_traffic.where(F.col("channel_detail").isNotNull()).groupBy("channel_detail").agg(
