@@ -8,7 +8,8 @@ Three tools, chosen by what the caller needs:
   aggregation runs before the shuffle) plus a join on the row's own unique key, so a
   group holding a large share of all rows never lands on one task.
 * :func:`global_rank` numbers the rows of one huge group exactly, by range-partitioning
-  them on the ordering and adding each partition's offset.
+  them on the ordering and adding each partition's offset. It stores the partitioned
+  rows once in the shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -18,6 +19,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subfunnel.sources.storage import shared_root
+
+
+def hot_groups(df: DataFrame, group: list[str], partitions: int) -> list:
+    """The groups of ``df`` holding more rows than an average one of ``partitions``
+    partitions. Fewer than ``partitions`` groups can do so, so the list is small."""
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return sizes.where(F.col("_rows") * F.lit(partitions) > total).select(*group).collect()
+
 
 def sequence(
     df: DataFrame, group: list[str], order: list[Column], name: str, partitions: int | None = None,
@@ -28,24 +39,24 @@ def sequence(
     NULL-equal on ``group`` are one group. Ordinary groups are numbered by a window
     partitioned by the group. A group holding more rows than an average partition
     (there are at most ``partitions`` of them, default the session's shuffle partitions)
-    would put that whole load on one task; those groups are numbered instead by one
-    range-partitioned sort on (group, order), where a row's number is its global
-    position minus its group's first position.
+    would put that whole load on one task; those groups are found first (one
+    aggregation) and numbered instead by one range-partitioned sort on (group, order),
+    where a row's number is its global position minus its group's first position.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    # At most ``parts`` groups can each exceed total / parts rows, so this is small.
-    hot = sizes.where(F.col("_rows") * F.lit(parts) > total).select(
+    w = Window.partitionBy(*keys).orderBy(*order)
+    hot = hot_groups(df, group, parts)
+    if not hot:
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
+    hot_keys = spark.createDataFrame(hot, df.select(*group).schema).select(
         *[F.col(g).alias(f"_hot_{g}") for g in group]
     ).withColumn("_hot", F.lit(True))
     match = [F.col(g).eqNullSafe(F.col(f"_hot_{g}")) for g in group]
-    marked = df.join(F.broadcast(hot), match, "left").drop(*[f"_hot_{g}" for g in group])
+    marked = df.join(F.broadcast(hot_keys), match, "left").drop(*[f"_hot_{g}" for g in group])
     normal = marked.where(F.col("_hot").isNull()).drop("_hot")
     heavy = marked.where(F.col("_hot").isNotNull()).drop("_hot")
-    w = Window.partitionBy(*keys).orderBy(*order)
     numbered = normal.withColumn(name, F.row_number().over(w).cast("long"))
     ordered = [*[F.asc_nulls_first(g) for g in group], *order]
     positioned = global_rank(heavy, ordered, "_gpos", parts)
@@ -101,6 +112,11 @@ def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int)
     ranged = ranged.withColumn("_gr_part", F.shiftright(F.col("_gr_mid"), 33)).withColumn(
         "_gr_pos", F.col("_gr_mid") - F.shiftleft(F.col("_gr_part"), 33)
     )
+    # The range bounds are sampled anew by every evaluation of the exchange, so the
+    # positions are stored once (a reliable checkpoint in the shared folder) and both
+    # the counts and the ranks below read those same rows.
+    shared_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     counts = ranged.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"))
     before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_offset"))

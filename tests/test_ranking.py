@@ -56,3 +56,18 @@ def test_latest_flag_marks_one_row_per_group(spark):
     assert {r.key: r.top for r in out.collect()} == {1: False, 2: False, 3: True, 4: None, 5: True}
     grouped = ranking.latest_flag(df, "g", [F.col("ts")], "key", "top", null_group_is_group=True)
     assert {r.key: r.top for r in grouped.collect()}[4] is True
+
+
+def test_hot_group_large_enough_to_sample_bounds(spark):
+    # Range bounds are sampled once the group outgrows the sample size; with exchange
+    # reuse off, every evaluation samples anew, so the ranks must not depend on it.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.exchange.reuse", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = [("hot", (i * 7919) % 1000, i) for i in range(60000)]
+        rows += [(f"c{i % 50}", i % 9, 100000 + i) for i in range(2000)]
+        assert numbered(spark, rows, partitions=6) == brute(rows)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
