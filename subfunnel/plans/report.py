@@ -135,18 +135,27 @@ def stacked_families(inputs: Inputs, cfg: ReportConfig) -> list[tuple[DataFrame,
     ]
 
 
+def with_prior_copy(family: DataFrame, profile: Profile, leap_day: str) -> DataFrame:
+    """Every row of an aggregated ``family`` twice: as it is, and as last year's copy
+    (``period`` the prior label, ``calendar_date`` one year later). Both copies come
+    from one pass over the family, so it is aggregated once."""
+    copy = F.explode(F.array(F.lit(profile.current_label), F.lit(profile.prior_label))).alias("_copy")
+    shifted = F.col("_copy") == F.lit(profile.prior_label)
+    day = F.col("calendar_date")
+    return family.select("*", copy).withColumns({
+        "period": F.col("_copy"),
+        "calendar_date": F.when(shifted, add_years(day, 1, leap_day)).otherwise(day),
+    }).drop("_copy")
+
+
 def funnel_report_stacked(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """The development form: five current families and their one-year-shifted copies,
     stacked as they are. Keys may repeat; measures are never NULL."""
     columns = sc.STACKED_COLUMNS
-    parts = []
-    for df, measures in stacked_families(inputs, cfg):
-        parts.append(pad(df, measures, columns, STACKED))
-        shifted = df.withColumn("period", F.lit(STACKED.prior_label)).withColumn(
-            "calendar_date", add_years(F.col("calendar_date"), 1, cfg.leap_day)
-        )
-        parts.append(pad(shifted, measures, columns, STACKED))
-    return union_all(parts)
+    return union_all([
+        pad(with_prior_copy(df, STACKED, cfg.leap_day), measures, columns, STACKED)
+        for df, measures in stacked_families(inputs, cfg)
+    ])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
