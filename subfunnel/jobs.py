@@ -223,6 +223,13 @@ def monthly_funnel_summary(spark: SparkSession, base: str, cfg: ReportConfig = D
     return summaries.monthly_funnel_summary(funnel_report_merged(spark, base, cfg))
 
 
+def report_form_reconciliation(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Days both forms cover: from the stacked window's start to yesterday."""
+    return summaries.report_form_reconciliation(
+        funnel_report_merged(spark, base, cfg), funnel_report_stacked(spark, base, cfg), cfg.stacked_start, cfg.as_of
+    )
+
+
 def channel_funnel_conversion(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return summaries.channel_funnel_conversion(funnel_report_merged(spark, base, cfg))
 

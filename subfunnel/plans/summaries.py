@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subfunnel import schema as sc
-from subfunnel.config import MERGED
+from subfunnel.config import MERGED, STACKED, Profile
 
 # The additive headline measures; visitors are left out because they do not add up.
 HEADLINE = ["sessions", "signups", "total_subs", "total_subs_payment", "terminations"]
@@ -162,3 +162,39 @@ def report_restatement_diff(earlier: DataFrame, later: DataFrame, earlier_as_of:
     )
     changed = F.greatest(*[F.col(f"{m}_t1") != F.col(f"{m}_t2") for m in HEADLINE])
     return joined.where(changed)
+
+
+# Measures both report forms carry, under their current-period names.
+SHARED_MEASURES = ["sessions", "visitors", "signups", *sc.subs_names(), *sc.subs_names("_payment"), "terminations"]
+
+
+def _day_totals(report: DataFrame, profile: Profile, lo: dt.date, hi: dt.date) -> DataFrame:
+    """(period, calendar_date, measure, value): each shared measure summed over all
+    dimensions per day in [lo, hi), ``period`` as ``current`` or ``prior``."""
+    cur = F.col("period") == F.lit(profile.current_label)
+    kind = F.when(cur, F.lit("current")).when(F.col("period") == F.lit(profile.prior_label), F.lit("prior"))
+    rows = report.where((F.col("calendar_date") >= F.lit(lo)) & (F.col("calendar_date") < F.lit(hi)))
+    sums = [
+        F.sum(F.when(cur, F.coalesce(F.col(m), F.lit(0))).otherwise(F.coalesce(F.col(m + "_ly"), F.lit(0))))
+        .cast("long").alias(m)
+        for m in SHARED_MEASURES
+    ]
+    totals = rows.where(kind.isNotNull()).groupBy(kind.alias("period"), "calendar_date").agg(*sums)
+    return totals.unpivot(["period", "calendar_date"], SHARED_MEASURES, "measure", "value")
+
+
+def report_form_reconciliation(merged: DataFrame, stacked: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Per (period, day, measure) in [lo, hi): the merged report's total over all
+    dimensions beside the stacked report's, where they differ.
+
+    The two forms count differently (rows against distinct keys, shifted before or
+    after grouping, other windows and de-duplication), so this shows readers of both
+    on which days and measures they part, and by how much. A missing day reads as 0.
+    """
+    m = _day_totals(merged, MERGED, lo, hi).withColumnRenamed("value", "merged")
+    s = _day_totals(stacked, STACKED, lo, hi).withColumnRenamed("value", "stacked")
+    joined = m.join(s, ["period", "calendar_date", "measure"], "full_outer")
+    a, b = F.coalesce(F.col("merged"), F.lit(0)), F.coalesce(F.col("stacked"), F.lit(0))
+    return joined.select(
+        "period", "calendar_date", "measure", a.alias("merged"), b.alias("stacked"), (b - a).alias("difference")
+    ).where(F.col("difference") != 0)
