@@ -9,6 +9,7 @@ wrong report.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +92,13 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, base: str) -> Inputs:
-    """Read and validate the eight inputs stored as ``<base>/<table>.parquet``."""
-    return Inputs(**{t: read_table(spark, base, t) for t in sc.INPUT_TABLES})
+    """Read and validate the eight inputs stored as ``<base>/<table>.parquet``.
+
+    Listing the files and reading a footer for each table's schema is a small Spark job
+    per table; the eight run side by side from driver threads."""
+    with ThreadPoolExecutor(len(sc.INPUT_TABLES)) as pool:
+        frames = pool.map(lambda t: read_table(spark, base, t), sc.INPUT_TABLES)
+        return Inputs(**dict(zip(sc.INPUT_TABLES, frames)))
 
 
 def load_catalog_inputs(spark: SparkSession, database: str | None = None) -> Inputs:
