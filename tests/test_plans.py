@@ -7,6 +7,8 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from compare import bag, spark_rows
 from subfunnel import jobs
@@ -59,3 +61,51 @@ def test_repartitioned_inputs_give_the_same_report(spark, sf0001):
     assert bag(spark_rows(report.funnel_report_stacked(shuffled, cfg))) == bag(
         spark_rows(report.funnel_report_stacked(inputs, cfg))
     )
+
+
+def window_arguments(text: str) -> list[str]:
+    """The Arguments line of every Window node of a formatted plan."""
+    lines = text.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        if line.startswith("(") and line.rstrip().endswith(") Window"):
+            out.append(next(x for x in lines[i + 1:] if x.startswith("Arguments:")))
+    return out
+
+
+def bracket_groups(args: str) -> list[str]:
+    """Top-level ``[...]`` groups of an Arguments line: a partitioned window prints
+    (functions, partition spec, order), an unpartitioned one (functions, order)."""
+    groups, depth, start = [], 0, 0
+    for i, ch in enumerate(args):
+        if ch == "[":
+            if depth == 0:
+                start = i + 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                groups.append(args[start:i])
+    return groups
+
+
+def is_partitioned(args: str) -> bool:
+    groups = bracket_groups(args)
+    return len(groups) == 3 and groups[1].strip() != ""
+
+
+@pytest.mark.parametrize("name", [
+    "funnel_report_merged", "funnel_report_stacked", "enriched_subscriptions_stacked",
+    "contract_record_sequence", "couponed_invoice_sequence", "contract_plan_changes",
+])
+def test_windows_are_partitioned(spark, sf0001, name):
+    # A window without a partition spec runs on a single task over all its rows.
+    for args in window_arguments(plan_text(getattr(jobs, name)(spark, sf0001))):
+        assert is_partitioned(args), f"{name} plans an unpartitioned window: {args[:200]}"
+
+
+def test_unpartitioned_windows_are_detected(spark):
+    df = spark.range(10).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    by_group = spark.range(10).withColumn("n", F.row_number().over(Window.partitionBy(F.col("id") % 3).orderBy("id")))
+    assert not any(is_partitioned(a) for a in window_arguments(plan_text(df)))
+    assert all(is_partitioned(a) for a in window_arguments(plan_text(by_group)))
