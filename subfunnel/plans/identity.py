@@ -1,12 +1,9 @@
 """Identity clusters: browser visitors and user accounts linked through signup
 sessions, grouped into connected components.
 
-The graph is bipartite: a signup links its user to the visitor of every session row with
-the signup's session id. Components are found by alternating minimum-label propagation:
-every visitor takes the smallest label among its users, every user the smallest among
-its visitors, until no label changes. Each round is two joins and two aggregations
-(combined map-side); the lineage is cut each round with a reliable checkpoint in the
-cluster's shared checkpoint folder, so a lost executor never replays earlier rounds.
+A signup links its user to the visitor of every session row with the signup's session id.
+Users who share a visitor are linked to that visitor's smallest user, and the components
+of these links among users are the clusters.
 """
 
 from __future__ import annotations
@@ -14,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subfunnel.sources.storage import shared_root
+from subfunnel.operators.components import connected_components
+from subfunnel.sources.storage import cut_lineage
 from subfunnel.sources.tables import Inputs
 
 
@@ -25,22 +23,13 @@ def identity_edges(inputs: Inputs) -> DataFrame:
     return signups.join(sessions, "sessionid").select("dim_user_key", "fullvisitorid").distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(fullvisitorid, label): the smallest user key in each visitor's component."""
-    spark = edges.sparkSession
-    shared_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.groupBy("fullvisitorid").agg(F.min("dim_user_key").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        users = edges.join(labels, "fullvisitorid").groupBy("dim_user_key").agg(F.min("label").alias("label"))
-        fresh = edges.join(users, "dim_user_key").groupBy("fullvisitorid").agg(F.min("label").alias("label"))
-        fresh = fresh.checkpoint()
-        changed = fresh.join(labels.withColumnRenamed("label", "_old"), "fullvisitorid") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    edges = cut_lineage(edges)
+    first = edges.groupBy("fullvisitorid").agg(F.min("dim_user_key").alias("first"))
+    clusters = connected_components(edges.join(first, "fullvisitorid").select("dim_user_key", "first"))
+    return first.join(clusters, F.col("first") == F.col("node"), "left").select(
+        "fullvisitorid", F.coalesce("component", "first").alias("label"))
 
 
 def visitor_identity_clusters(inputs: Inputs) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +42,14 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df``, computed once and stored in the shared checkpoint folder.
+
+    Later steps read the stored rows, also after executors were lost.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_path(df.sparkSession, "lineage"))
+    return df.checkpoint()
