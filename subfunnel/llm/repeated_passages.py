@@ -75,7 +75,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchor and hash of every block of the partition's distinct texts."""
+    """Anchor and hash of the blocks in the partition's distinct texts, and how often each
+    stands in its text: once each, so a text that repeats itself adds few rows."""
     seen = np.zeros(0, np.uint64)
     for batch in words.chunks(batches, 0):
         found = words.split(batch.column(0))
@@ -86,8 +87,12 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.concatenate([seen, content[first]])
         _, _, anchor, block, text = _blocks(found)
         new = first[text]
-        columns = [anchor[new], block[new], content[text[new]]]
-        yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["anchor", "block", "content"])
+        anchor, block, text = anchor[new], block[new], text[new]
+        key = words.mix(anchor ^ words.mix(block ^ words.mix(text.astype(np.uint64) + np.uint64(1))))
+        _, one, places = np.unique(key, return_index=True, return_counts=True)
+        columns = [c.view(np.int64) for c in (anchor[one], block[one], content[text[one]])]
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, columns), pa.array(places.astype(np.int64))], ["anchor", "block", "content", "places"])
 
 
 def _flags(found: words.Words, lists: pa.ListArray, values: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -155,9 +160,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = known.where(F.col("n_words") >= WINDOW_WORDS).groupBy("content").agg(
         F.min("mark").alias("mark"), F.count("*").alias("copies"))
 
-    blocks = docs.select("text").mapInArrow(_index, "anchor long, block long, content long")
+    blocks = docs.select("text").mapInArrow(_index, "anchor long, block long, content long, places long")
     index = blocks.groupBy("anchor").agg(
-        F.count("*").alias("places"), (F.min("block") == F.max("block")).alias("equal")).where("places > 1")
+        F.sum("places").alias("everywhere"), (F.min("block") == F.max("block")).alias("equal")).where("everywhere > 1")
     found = blocks.join(index, "anchor").groupBy("content").agg(
         F.collect_set(F.when(F.col("equal"), F.col("anchor"))).alias("wholly"),
         F.collect_set(F.when(~F.col("equal"), F.col("anchor"))).alias("partly"))
