@@ -54,8 +54,6 @@ class ReportConfig:
             to the latest start date in the data.
         stacked_years: look-back years of the stacked form's windows.
         business_tz: time zone that defines the business date.
-        broadcast_max_rows: dimensions up to this many rows are broadcast to the
-            fact side; larger ones are joined by shuffle.
     """
 
     as_of: dt.date = dt.date(2022, 6, 15)
@@ -71,7 +69,6 @@ class ReportConfig:
     starts_year_offset: int = -2
     stacked_years: int = 2
     business_tz: str = "Australia/Brisbane"
-    broadcast_max_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.leap_day not in ("feb28", "mar1"):

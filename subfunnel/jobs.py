@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subfunnel import schema as sc
 from subfunnel.config import ReportConfig
 from subfunnel.operators import diagnostics, enrich, subscriptions as subs, traffic as tr
 from subfunnel.plans import cohorts, identity, models, report, summaries
 from subfunnel.sources import validation
 from subfunnel.streaming import streams
-from subfunnel.sources.tables import load_inputs
+from subfunnel.sources.tables import load_inputs, table_path
 
 DEFAULT = ReportConfig()
 
@@ -164,7 +165,8 @@ def shift_prior_terminations(spark: SparkSession, base: str, cfg: ReportConfig =
 # Reports.
 
 def funnel_report_merged(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return report.funnel_report_merged(_inputs(spark, base), cfg)
+    """The merged report, stored and published as the view ``funnel_report_merged``."""
+    return report.publish(report.funnel_report_merged(_inputs(spark, base), cfg), "funnel_report_merged", cfg)
 
 
 def funnel_report_true_counts(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -315,19 +317,21 @@ def signup_propensity(spark: SparkSession, base: str, cfg: ReportConfig = DEFAUL
 # shared checkpoint folder, so rerunning it reads only files not yet processed.
 
 def ingest_web_sessions(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return streams.ingest_web_sessions(spark, base, glob="web_sessions.parquet")
+    return streams.ingest_web_sessions(spark, table_path(base, sc.WEB_SESSIONS))
 
 
 def streaming_daily_traffic(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     inputs = _inputs(spark, base)
-    return streams.streaming_daily_traffic(spark, base, inputs.session_channel, cfg, glob="web_sessions.parquet")
+    return streams.streaming_daily_traffic(
+        spark, table_path(base, sc.WEB_SESSIONS), inputs.session_channel, cfg)
 
 
 def streaming_daily_signups(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return streams.streaming_daily_signups(spark, base, _inputs(spark, base), cfg, glob="user_signups.parquet")
+    return streams.streaming_daily_signups(
+        spark, table_path(base, sc.USER_SIGNUPS), _inputs(spark, base), cfg)
 
 
 def streaming_first_coupon(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return streams.streaming_first_coupon(
-        spark, base, _inputs(spark, base), cfg, glob="subscription_transactions.parquet"
+        spark, table_path(base, sc.SUBSCRIPTION_TRANSACTIONS), _inputs(spark, base), cfg
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from subfunnel.config import ReportConfig
 from subfunnel.functions import labels
 from subfunnel.operators import ranking
-from subfunnel.operators.joins import dimension
 from subfunnel.sources.tables import Inputs
 
 SUB_KEY = "dim_subscription_key"
@@ -26,8 +25,8 @@ def classify_coupons(coupon_dim: DataFrame) -> DataFrame:
 
 def couponed_transactions(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
     """Transactions carrying a real coupon (key above 0 and present in coupon_dim),
-    with the coupon's type. The coupon dimension is broadcast when small."""
-    coupons = dimension(inputs, "coupon_dim", classify_coupons(inputs.coupon_dim), cfg.broadcast_max_rows)
+    with the coupon's type."""
+    coupons = classify_coupons(inputs.coupon_dim)
     tx = inputs.subscription_transactions.where(F.col("dim_coupon_key") > 0)
     return tx.join(coupons, "dim_coupon_key", "inner")
 
@@ -37,7 +36,7 @@ def couponed_invoice_sequence(inputs: Inputs, cfg: ReportConfig = ReportConfig()
     (NULL days last), then the smaller coupon key, then the smaller transaction key."""
     tx = couponed_transactions(inputs, cfg)
     order = [F.asc_nulls_last("dim_date_key"), F.asc("dim_coupon_key"), F.asc("transaction_key")]
-    return ranking.sequence(tx, [SUB_KEY], order, "invoice_number").select(
+    return ranking.sequence(tx, SUB_KEY, F.col("dim_date_key"), order, "invoice_number").select(
         "transaction_key", SUB_KEY, "dim_coupon_key", "dim_date_key", "coupon_type", "invoice_number"
     )
 
@@ -96,9 +95,10 @@ def contract_record_sequence(inputs: Inputs) -> DataFrame:
     """Records of each contract numbered from the newest start, with the contract's
     record count. Records without a contract id are left out."""
     subs = inputs.subscription_dim.where(F.col(CONTRACT).isNotNull())
-    numbered = ranking.sequence(subs, [CONTRACT], [F.desc_nulls_first(START), F.desc(SUB_KEY)], "record_index")
-    counts = subs.groupBy(CONTRACT).agg(F.count(F.lit(1)).alias("contract_records"))
-    return numbered.join(counts, CONTRACT).select(SUB_KEY, CONTRACT, START, "record_index", "contract_records")
+    order = [F.desc_nulls_first(START), F.desc(SUB_KEY)]
+    return ranking.sequence(
+        subs, CONTRACT, F.to_date(START), order, "record_index", newest_first=True, total="contract_records",
+    ).select(SUB_KEY, CONTRACT, START, "record_index", "contract_records")
 
 
 def latest_contract_record(inputs: Inputs) -> DataFrame:
@@ -126,27 +126,22 @@ ENRICHED_COLUMNS = [
 
 
 def enrich_subscriptions(
-    inputs: Inputs, cfg: ReportConfig = ReportConfig(), extra: tuple[str, ...] = ()
+    inputs: Inputs, cfg: ReportConfig = ReportConfig(), extra: tuple[str, ...] = (), ranked: bool = True
 ) -> DataFrame:
     """Subscription records of the merged report.
 
     Records whose channel or geo key matches no dimension row are dropped (inner
     lookups). ``is_latest_in_contract`` is decided on the raw table, before any record
     is dropped, so a newer record hides an older termination even if the newer one is
-    later dropped. ``extra`` names further subscription_dim columns to carry along.
+    later dropped; without ``ranked`` it is NULL, which saves two shuffles. ``extra`` names further subscription_dim columns to carry along.
     """
     subs = ranking.latest_flag(
         inputs.subscription_dim, CONTRACT, _contract_order(), SUB_KEY, "is_latest_in_contract"
-    )
-    channels = dimension(inputs, "channel_dim", inputs.channel_dim, cfg.broadcast_max_rows)
-    geo = dimension(
-        inputs, "geo_network",
-        inputs.geo_network.select("dim_geo_network_key", F.col("country").alias("geonetwork_country")),
-        cfg.broadcast_max_rows,
-    )
+    ) if ranked else inputs.subscription_dim.withColumn("is_latest_in_contract", F.lit(None).cast("boolean"))
+    geo = inputs.geo_network.select("dim_geo_network_key", F.col("country").alias("geonetwork_country"))
     firsts = first_coupon(inputs, cfg).select(SUB_KEY, F.col("coupon_type").alias("_first_type"))
     joined = (
-        subs.join(channels, "dim_channel_key", "inner")
+        subs.join(inputs.channel_dim, "dim_channel_key", "inner")
         .join(geo, "dim_geo_network_key", "inner")
         .join(firsts, SUB_KEY, "left")
     )
@@ -183,17 +178,12 @@ def enrich_subscriptions_stacked(
 
     ``rank="full"`` adds ``contract_rank``: the position among kept records of the same
     contract id (all NULL ids forming one group) by latest start, ties to the larger
-    key. :func:`ranking.sequence` numbers ordinary contracts by a window and the NULL
-    group, which can hold a large share of all records, by a distributed sort. ``rank="latest"`` adds
+    key. ``rank="latest"`` adds
     only the boolean ``is_contract_latest`` (rank 1), computed by an aggregate.
     """
     anchor = subscription_anchor_date(inputs).scalar()
     subs = inputs.subscription_dim.where(F.to_date(START) < anchor)
-    geo = dimension(
-        inputs, "geo_network",
-        inputs.geo_network.select("dim_geo_network_key", F.col("country").alias("geonetwork_country")),
-        cfg.broadcast_max_rows,
-    )
+    geo = inputs.geo_network.select("dim_geo_network_key", F.col("country").alias("geonetwork_country"))
     firsts = first_coupon(inputs, cfg).select(SUB_KEY, F.col("coupon_type").alias("_first_type"))
     joined = subs.join(geo, "dim_geo_network_key", "left").join(firsts, SUB_KEY, "left")
     prepared = joined.select(
@@ -213,5 +203,5 @@ def enrich_subscriptions_stacked(
     if rank != "full":
         raise ValueError(f"rank must be 'full', 'latest' or 'none', not {rank!r}")
     order = [F.desc_nulls_first("_start_ts"), F.desc(SUB_KEY)]
-    ranked = ranking.sequence(prepared, [CONTRACT], order, "contract_rank")
+    ranked = ranking.sequence(prepared, CONTRACT, F.to_date("_start_ts"), order, "contract_rank", newest_first=True)
     return ranked.select(*STACKED_COLUMNS, "contract_rank")

@@ -1,15 +1,11 @@
 """Numbering rows within groups.
 
-Three tools, chosen by what the caller needs:
+Two tools, chosen by what the caller needs:
 
-* :func:`sequence` numbers every row of bounded groups with ``row_number``; Spark
-  shuffles by the group key and sorts within it.
+* :func:`sequence` numbers every row, spreading a group over its days.
 * :func:`latest_flag` marks the first row of each group. It is an aggregate (partial
   aggregation runs before the shuffle) plus a join on the row's own unique key, so a
   group holding a large share of all rows never lands on one task.
-* :func:`global_rank` numbers the rows of one huge group exactly, by range-partitioning
-  them on the ordering and adding each partition's offset. It stores the partitioned
-  rows once in the shared checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -19,55 +15,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subfunnel.sources.storage import shared_root
-
-
-def hot_groups(df: DataFrame, group: list[str], partitions: int) -> list:
-    """The groups of ``df`` holding more rows than an average one of ``partitions``
-    partitions. Fewer than ``partitions`` groups can do so, so the list is small."""
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return sizes.where(F.col("_rows") * F.lit(partitions) > total).select(*group).collect()
 
 
 def sequence(
-    df: DataFrame, group: list[str], order: list[Column], name: str, partitions: int | None = None,
+    df: DataFrame, group: str, day: Column, order: list[Column], name: str,
+    newest_first: bool = False, total: str | None = None,
 ) -> DataFrame:
-    """Add ``name`` = position of the row in its group under ``order``, from 1.
+    """Add ``name`` = position of the row in its group under ``order``, from 1, and
+    ``total`` = rows of the group if asked for.
 
-    ``order`` must end with a unique key, so the numbering is a total order. Groups
-    NULL-equal on ``group`` are one group. Ordinary groups are numbered by a window
-    partitioned by the group. A group holding more rows than an average partition
-    (there are at most ``partitions`` of them, default the session's shuffle partitions)
-    would put that whole load on one task; those groups are found first (one
-    aggregation) and numbered instead by one range-partitioned sort on (group, order),
-    where a row's number is its global position minus its group's first position.
+    ``order`` must end with a unique key and begin with what ``day`` is taken from, so
+    that all rows of one day stand together; NULL days come first with ``newest_first``
+    and last otherwise. Rows are numbered within their day and moved on by the rows of
+    the days before it, so a large group is spread over its days. NULL groups are one
+    group.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g) for g in group]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    hot = hot_groups(df, group, parts)
-    if not hot:
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    hot_keys = spark.createDataFrame(hot, df.select(*group).schema).select(
-        *[F.col(g).alias(f"_hot_{g}") for g in group]
-    ).withColumn("_hot", F.lit(True))
-    match = [F.col(g).eqNullSafe(F.col(f"_hot_{g}")) for g in group]
-    marked = df.join(F.broadcast(hot_keys), match, "left").drop(*[f"_hot_{g}" for g in group])
-    normal = marked.where(F.col("_hot").isNull()).drop("_hot")
-    heavy = marked.where(F.col("_hot").isNotNull()).drop("_hot")
-    numbered = normal.withColumn(name, F.row_number().over(w).cast("long"))
-    ordered = [*[F.asc_nulls_first(g) for g in group], *order]
-    positioned = global_rank(heavy, ordered, "_gpos", parts)
-    starts = positioned.groupBy(*keys).agg(F.min("_gpos").alias("_start")).withColumnsRenamed(
-        {g: f"_s_{g}" for g in group}
-    )
-    hot_numbered = positioned.join(F.broadcast(starts), [F.col(g).eqNullSafe(F.col(f"_s_{g}")) for g in group])
-    hot_numbered = hot_numbered.withColumn(name, (F.col("_gpos") - F.col("_start") + 1).cast("long")).drop(
-        "_gpos", "_start", *[f"_s_{g}" for g in group]
-    )
-    return numbered.unionByName(hot_numbered.select(*numbered.columns))
+    dated = df.withColumn("_day", day)
+    days = dated.groupBy(F.col(group).alias("_group"), F.col("_day").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
+    by_day = Window.partitionBy("_group").orderBy(F.desc_nulls_first("_of") if newest_first else F.asc_nulls_last("_of"))
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = days.withColumns({
+        "_before": F.sum("_rows").over(by_day) - F.col("_rows"), "_total": F.sum("_rows").over(whole)}).drop("_rows")
+    numbered = dated.withColumn("_within", F.row_number().over(Window.partitionBy(group, "_day").orderBy(*order)))
+    match = F.col(group).eqNullSafe(F.col("_group")) & F.col("_day").eqNullSafe(F.col("_of"))
+    return numbered.join(days, match).select(
+        *df.columns, (F.col("_before") + F.col("_within")).alias(name), *([F.col("_total").alias(total)] if total else []))
 
 
 def latest_flag(
@@ -97,35 +69,5 @@ def latest_flag(
     return marked.withColumn(name, flag).drop("_first_key", "_g")
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int) -> DataFrame:
-    """Add ``name`` = position of each row of ``df`` under ``order`` (a total order),
-    from 1, without gathering ``df`` on one task.
-
-    Rows are range-partitioned on the ordering and sorted within each partition; a row's
-    rank is its place in its partition plus the number of rows in earlier partitions.
-    The per-partition counts form a table of at most ``partitions`` rows.
-    """
-    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    # monotonically_increasing_id puts the partition index in the upper 31 bits and the
-    # row's position within its partition in the lower 33 bits.
-    ranged = ranged.withColumn("_gr_mid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_gr_part", F.shiftright(F.col("_gr_mid"), 33)).withColumn(
-        "_gr_pos", F.col("_gr_mid") - F.shiftleft(F.col("_gr_part"), 33)
-    )
-    # The range bounds are sampled anew by every evaluation of the exchange, so the
-    # positions are stored once (a reliable checkpoint in the shared folder) and both
-    # the counts and the ranks below read those same rows.
-    shared_root(df.sparkSession)
-    ranged = ranged.checkpoint()
-    counts = ranged.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"))
-    before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_gr_part", F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_offset"))
-    return (
-        ranged.join(F.broadcast(offsets), "_gr_part")
-        .withColumn(name, (F.col("_gr_offset") + F.col("_gr_pos") + 1).cast("long"))
-        .drop("_gr_mid", "_gr_part", "_gr_pos", "_gr_offset")
-    )
-
-
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from subfunnel.config import MERGED, STACKED, Profile, ReportConfig
 from subfunnel.functions import periods as P
 from subfunnel.operators import enrich
-from subfunnel.operators.joins import dimension
 from subfunnel.schema import DIMENSIONS, subs_names
 from subfunnel.sources.tables import Inputs
 
@@ -110,31 +109,31 @@ def _rename_ly(df: DataFrame, names: list[str]) -> DataFrame:
 
 def daily_starts(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """New, returning and total starts and their annual subsets per start day."""
-    return starts(enrich.enrich_subscriptions(inputs, cfg), _current(cfg), cfg).drop("period")
+    return starts(enrich.enrich_subscriptions(inputs, cfg, ranked=False), _current(cfg), cfg).drop("period")
 
 
 def prior_year_starts(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    out = starts(enrich.enrich_subscriptions(inputs, cfg), _prior(cfg), cfg).drop("period")
+    out = starts(enrich.enrich_subscriptions(inputs, cfg, ranked=False), _prior(cfg), cfg).drop("period")
     return _rename_ly(out, subs_names())
 
 
 def daily_payments_by_cohort(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """First non-trivial payments per payment day of the records that started in the
     current window."""
-    return payments(enrich.enrich_subscriptions(inputs, cfg), _current(cfg), cfg).drop("period")
+    return payments(enrich.enrich_subscriptions(inputs, cfg, ranked=False), _current(cfg), cfg).drop("period")
 
 
 def prior_year_payments(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    out = payments(enrich.enrich_subscriptions(inputs, cfg), _prior(cfg), cfg).drop("period")
+    out = payments(enrich.enrich_subscriptions(inputs, cfg, ranked=False), _prior(cfg), cfg).drop("period")
     return _rename_ly(out, subs_names("_payment"))
 
 
-def _terminations_merged(inputs: Inputs, cfg: ReportConfig, spans: list[P.Span]) -> DataFrame:
-    return terminations(enrich.enrich_subscriptions(inputs, cfg), spans, cfg, "is_latest_in_contract")
+def _terminations_merged(inputs: Inputs, cfg: ReportConfig, spans: list[P.Span], ranked: bool = True) -> DataFrame:
+    return terminations(enrich.enrich_subscriptions(inputs, cfg, ranked=ranked), spans, cfg, "is_latest_in_contract")
 
 
 def terminations_per_record(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    out = _terminations_merged(inputs, cfg, _current(cfg))
+    out = _terminations_merged(inputs, cfg, _current(cfg), ranked=False)
     return out.where(F.col("platform_group") == PER_RECORD).drop("platform_group", "period")
 
 
@@ -155,7 +154,7 @@ def prior_year_terminations(inputs: Inputs, cfg: ReportConfig = ReportConfig())
 # Stacked-form families.
 
 def _with_channels(prepared: DataFrame, inputs: Inputs, cfg: ReportConfig, how: str) -> DataFrame:
-    channels = dimension(inputs, "channel_dim", inputs.channel_dim, cfg.broadcast_max_rows)
+    channels = inputs.channel_dim
     return prepared.join(channels, "dim_channel_key", how)
 
 

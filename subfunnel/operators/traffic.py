@@ -172,17 +172,18 @@ def shift_prior_signups(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> D
 
 
 
-def approx_daily_visitors(inputs: Inputs, cfg: ReportConfig = ReportConfig(), rsd: float = 0.01) -> DataFrame:
-    """As :func:`daily_traffic`, with visitors estimated by a HyperLogLog++ sketch.
+def approx_daily_visitors(inputs: Inputs, cfg: ReportConfig = ReportConfig(), precision: int = 14) -> DataFrame:
+    """As :func:`daily_traffic`, with visitors estimated by a HyperLogLog sketch.
 
     Sketches combine map-side and need no per-visitor shuffle, so the family
-    recomputes cheaply at any scale; ``rsd`` is the sketch's relative standard
-    deviation (0.01 keeps the error well under 5%)."""
+    recomputes cheaply at any scale; a sketch of few visitors stays
+    small. ``precision`` is the base-2 logarithm of its largest number of buckets
+    (14 keeps the error well under 5%)."""
     attributed = attributed_sessions(inputs, cfg)
     tagged = P.tag(attributed, F.col("session_date"), F.col("session_date"), [traffic_current_span(cfg)], cfg.leap_day)
     return tagged.groupBy("calendar_date", *TRAFFIC_DIMS).agg(
         F.count(SID).alias("sessions"),
-        F.approx_count_distinct("fullvisitorid", rsd).alias("visitors_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("fullvisitorid", precision)).alias("visitors_approx"),
     )
 
 

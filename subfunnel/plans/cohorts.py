@@ -18,7 +18,7 @@ def _month_index(d) -> F.Column:
 def termination_cohorts(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Start cohorts by month and plan, split by the number of calendar months from the
     start month to the end month (NULL while open or ending on or after ``as_of``)."""
-    e = enrich.enrich_subscriptions(inputs, cfg)
+    e = enrich.enrich_subscriptions(inputs, cfg, ranked=False)
     rows = e.where((F.col("plan_change") == F.lit(False)) & (F.col("start_date") < F.lit(cfg.as_of)))
     ended = F.col("termination_date") < F.lit(cfg.as_of)
     months = F.when(ended, _month_index(F.col("termination_date")) - _month_index(F.col("start_date")))
@@ -30,7 +30,7 @@ def termination_cohorts(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> D
 def trial_conversion_by_month(inputs: Inputs, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Trial starts per month and channel, and how many paid above the trivial amount
     before ``as_of`` (at all, and within 30 days of the start)."""
-    e = enrich.enrich_subscriptions(inputs, cfg, extra=("subscription_started_on_trial",))
+    e = enrich.enrich_subscriptions(inputs, cfg, extra=("subscription_started_on_trial",), ranked=False)
     rows = e.where(
         F.col("subscription_started_on_trial").eqNullSafe(True)
         & (F.col("plan_change") == F.lit(False)) & (F.col("start_date") < F.lit(cfg.as_of))
@@ -123,7 +123,7 @@ def payment_delay_quantiles(inputs: Inputs, cfg: ReportConfig = ReportConfig(),
     """Per plan: records that paid above the trivial amount, and approximate median and
     90th percentile of days from start to that payment (rank error at most
     ``1 / accuracy`` of the plan's records)."""
-    e = enrich.enrich_subscriptions(inputs, cfg)
+    e = enrich.enrich_subscriptions(inputs, cfg, ranked=False)
     rows = e.where(
         (F.col("plan_change") == F.lit(False)) & (F.col("start_date") >= F.lit(cfg.current_start))
         & (F.col("start_date") < F.lit(cfg.as_of)) & F.col("non_trivial_payment_date").isNotNull()
@@ -152,7 +152,7 @@ def contract_plan_changes(inputs: Inputs) -> DataFrame:
     )
     order = [F.desc_nulls_first(start), F.desc(key), F.asc_nulls_first("initial_plan"),
              F.asc_nulls_first("plan_change")]
-    numbered = ranking.sequence(subs, [contract], order, "_pos")
+    numbered = ranking.sequence(subs, contract, F.to_date(start), order, "_pos", newest_first=True)
     later = numbered.select(
         contract, "_pos", F.col(start).alias("_start"), F.col("initial_plan").alias("to_plan"), "plan_change"
     )

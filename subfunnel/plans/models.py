@@ -52,7 +52,7 @@ def positive_probability() -> F.Column:
 def churn_labelled(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
     """Non-plan-change records with ``label`` = ended within 180 days of starting."""
     e = enrich.enrich_subscriptions(
-        inputs, cfg, extra=("subscription_started_on_trial",)
+        inputs, cfg, extra=("subscription_started_on_trial",), ranked=False
     ).where(F.col("plan_change") == F.lit(False))
     ended_soon = F.col("termination_date").isNotNull() & (F.datediff("termination_date", "start_date") < 180)
     return e.withColumn("label", F.when(ended_soon, 1.0).otherwise(0.0))

@@ -158,26 +158,30 @@ def funnel_report_stacked(inputs: Inputs, cfg: ReportConfig = ReportConfig()) ->
     ])
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace the session view ``name`` over ``df``; returns the view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def publish(report: DataFrame, name: str, cfg: ReportConfig) -> DataFrame:
+    """Write the report to a new folder, then point the catalog view ``name`` at it.
+
+    Every session of the catalog reads the view. Replacing it is one step, so readers see
+    the previous run or this one, never a mix, and earlier runs stay in their folders.
+    """
+    spark = report.sparkSession
+    path = fresh_path(spark, "published", name, f"as_of={cfg.as_of.isoformat()}")
+    report.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
 
 
 def funnel_report_refresh(
-    spark: SparkSession, base: str, cfg: ReportConfig = ReportConfig(), name: str = "funnel_report",
+    spark: SparkSession, source: str | Inputs, cfg: ReportConfig = ReportConfig(), name: str = "funnel_report",
     now=None,
 ) -> DataFrame:
     """The scheduled daily run.
 
     Reads the business date once, computes the merged report for it over the whole
-    window, writes the run's rows to a new folder under the shared checkpoint folder,
-    and only then points the view ``name`` at them. Readers of the view see the
-    previous run or this one, never a mix; a rerun after a stop writes a new folder
-    with the same rows.
+    window and publishes it as the view ``name``. ``source`` is the folder of the stored
+    tables, or an ``Inputs`` bundle such as :func:`load_catalog_inputs` returns. A rerun
+    after a stop publishes the same rows from a new folder.
     """
     cfg = cfg.replace(as_of=business_date(cfg.business_tz, now))
-    report = funnel_report_merged(load_inputs(spark, base), cfg)
-    path = fresh_path(spark, "published", name, f"as_of={cfg.as_of.isoformat()}")
-    report.write.parquet(path)
-    return publish_view(spark.read.parquet(path), name)
+    inputs = load_inputs(spark, source) if isinstance(source, str) else source
+    return publish(funnel_report_merged(inputs, cfg), name, cfg)

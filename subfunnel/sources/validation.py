@@ -30,6 +30,25 @@ def _check(df: DataFrame, table: str, check: str, failing) -> DataFrame:
     )
 
 
+def _as_declared(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with retyped columns read as their declared type, NULL where that fails."""
+    return df.withColumns({
+        f.name: F.col(f.name).cast("string").try_cast(f.dataType)
+        for f in sc.INPUT_SCHEMAS[table].fields if f.name in df.columns and df.schema[f.name].dataType != f.dataType
+    })
+
+
+def _orphans(frames: dict[str, DataFrame], table: str, dim: str, key: str, check: str, least: int | None = None) -> list[DataFrame]:
+    """Rows whose ``key`` (above ``least``) is in no row of ``dim``; no result where either
+    lacks the column, which the schema check reports."""
+    if key not in frames[table].columns or key not in frames[dim].columns:
+        return []
+    known = frames[dim].select(F.col(key).alias("_k")).distinct().withColumn("_found", F.lit(True))
+    marked = frames[table].select(key).join(known, F.col(key) == F.col("_k"), "left")
+    applies = F.col(key).isNotNull() if least is None else F.col(key) > least
+    return [_check(marked, table, check, applies & F.col("_found").isNull())]
+
+
 def validate_inputs(frames: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, check) with the rows checked and the rows failing."""
     spark = next(iter(frames.values())).sparkSession
@@ -50,18 +69,11 @@ def validate_inputs(frames: dict[str, DataFrame]) -> DataFrame:
             )
             out.append(dup)
         if table in DATE_KEYS and DATE_KEYS[table] in df.columns:
-            out.append(_check(df, table, "bad_date_key", key_to_date(F.col(DATE_KEYS[table])).isNull()))
-    subs = frames[sc.SUBSCRIPTION_DIM]
-    for check, col, dim in (("orphan_channel", "dim_channel_key", sc.CHANNEL_DIM),
-                            ("orphan_geo", "dim_geo_network_key", sc.GEO_NETWORK)):
-        known = frames[dim].select(F.col(col).alias("_k")).distinct().withColumn("_found", F.lit(True))
-        marked = subs.select(col).join(known, F.col(col) == F.col("_k"), "left")
-        out.append(_check(marked, sc.SUBSCRIPTION_DIM, check, F.col(col).isNotNull() & F.col("_found").isNull()))
-    tx = frames[sc.SUBSCRIPTION_TRANSACTIONS]
-    coupons = frames[sc.COUPON_DIM].select(F.col("dim_coupon_key").alias("_k")).distinct().withColumn("_found", F.lit(True))
-    marked = tx.select("dim_coupon_key").join(coupons, F.col("dim_coupon_key") == F.col("_k"), "left")
-    out.append(_check(marked, sc.SUBSCRIPTION_TRANSACTIONS, "orphan_coupon",
-                      (F.col("dim_coupon_key") > 0) & F.col("_found").isNull()))
+            out.append(_check(_as_declared(df, table), table, "bad_date_key", key_to_date(F.col(DATE_KEYS[table])).isNull()))
+    typed = {t: _as_declared(df, t) for t, df in frames.items()}
+    out += _orphans(typed, sc.SUBSCRIPTION_DIM, sc.CHANNEL_DIM, "dim_channel_key", "orphan_channel")
+    out += _orphans(typed, sc.SUBSCRIPTION_DIM, sc.GEO_NETWORK, "dim_geo_network_key", "orphan_geo")
+    out += _orphans(typed, sc.SUBSCRIPTION_TRANSACTIONS, sc.COUPON_DIM, "dim_coupon_key", "orphan_coupon", 0)
     return union_all(out)
 
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -37,8 +36,13 @@ def file_stream(
     spark: SparkSession, folder: str, table: str, glob: str = "*.parquet", max_files: int | None = None,
 ) -> DataFrame:
     """Files matching ``glob`` in ``folder`` as a stream of ``table`` rows with the
-    table's declared schema, oldest files first."""
+    table's declared schema, oldest files first.
+
+    ``folder`` may also name a single file. A file counts however old its time stamp is.
+    Each path is read once: a file that is overwritten under its name is not read again.
+    """
     reader = spark.readStream.schema(sc.INPUT_SCHEMAS[table]).option("pathGlobFilter", glob)
+    reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -79,6 +83,9 @@ def run_updates(aggregated: DataFrame, state_dir: str) -> None:
     """Run a streaming aggregation in update mode until its source is drained,
     appending each batch's changed groups under ``state_dir/updates``."""
     updates = posixpath.join(state_dir, "updates")
+    # The answer is readable, and empty, before any batch has written.
+    empty = aggregated.sparkSession.createDataFrame([], aggregated.schema)
+    empty.write.mode("ignore").parquet(posixpath.join(updates, "_batch=-1"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(posixpath.join(updates, f"_batch={batch_id}"))
@@ -96,10 +103,7 @@ def current_values(spark: SparkSession, state_dir: str, schema, keys: list[str],
     first batch has written)."""
     updates = posixpath.join(state_dir, "updates")
     read_schema = StructType(schema.fields + [StructField("_batch", LongType())])
-    try:
-        rows = spark.read.schema(read_schema).option("basePath", updates).parquet(posixpath.join(updates, "_batch=*"))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(read_schema).option("basePath", updates).parquet(posixpath.join(updates, "_batch=*"))
     latest = F.max(F.struct(F.col("_batch"), *[F.col(v) for v in values])).alias("_l")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
 

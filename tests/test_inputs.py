@@ -9,9 +9,11 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from subfunnel.schema import INPUT_TABLES
 from subfunnel.sources.tables import SchemaMismatch, load_inputs
+from subfunnel.sources.validation import validate_inputs
 
 
 def _copy(base: str, change: dict) -> str:
@@ -41,3 +43,13 @@ def test_changed_type_fails_fast(spark, sf0001):
     folder = _copy(sf0001, {"web_sessions": as_text})
     with pytest.raises(SchemaMismatch, match="web_sessions.pageviews is string"):
         load_inputs(spark, folder)
+
+
+def test_validation_reports_missing_and_retyped_columns(spark, sf0001):
+    frames = load_inputs(spark, sf0001).as_dict()
+    frames["subscription_dim"] = frames["subscription_dim"].drop("dim_channel_key")
+    frames["coupon_dim"] = frames["coupon_dim"].withColumn("dim_coupon_key", F.col("dim_coupon_key").cast("string"))
+    found = {(r.table_name, r.check_name): r.failing for r in validate_inputs(frames).collect()}
+    assert found["subscription_dim", "schema"] == found["coupon_dim", "schema"] == 1
+    assert ("subscription_dim", "orphan_channel") not in found
+    assert ("subscription_transactions", "orphan_coupon") in found

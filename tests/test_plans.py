@@ -40,7 +40,7 @@ def test_no_python_or_pairwise_products(spark, sf0001, name):
 
 
 def test_window_bounds_reach_the_scans(spark, sf0001):
-    text = plan_text(jobs.funnel_report_merged(spark, sf0001))
+    text = plan_text(report.funnel_report_merged(load_inputs(spark, sf0001)))
     assert "LessThan(date,20220615)" in text
     assert "GreaterThanOrEqual(subscription_start_date,2019-01-01T00:00)" in text
     assert "GreaterThanOrEqual(signup_date,2019-01-01T00:00)" in text

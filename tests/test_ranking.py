@@ -22,31 +22,25 @@ def brute(rows):
     return out
 
 
-def numbered(spark, rows, partitions):
+def numbered(spark, rows):
     df = spark.createDataFrame(rows, "g string, ts long, key long")
-    out = ranking.sequence(df, ["g"], [F.desc("ts"), F.desc("key")], "n", partitions=partitions)
-    return {r.key: r.n for r in out.collect()}
+    out = ranking.sequence(df, "g", F.floor(F.col("ts") / 3), [F.desc("ts"), F.desc("key")], "n", newest_first=True, total="of")
+    found = out.collect()
+    assert all(r["of"] == sum(g == r.g for g, _, _ in rows) for r in found)
+    return {r.key: r.n for r in found}
 
 
 def test_one_group_holding_most_rows(spark):
-    # Group "hot" (and the NULL group) hold far more rows than an average partition.
     rows = [("hot", i % 7, i) for i in range(300)] + [(None, i % 3, 1000 + i) for i in range(120)]
     rows += [(f"c{i % 25}", i % 4, 2000 + i) for i in range(100)]
-    assert numbered(spark, rows, partitions=4) == brute(rows)
+    assert numbered(spark, rows) == brute(rows)
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 5)), min_size=1, max_size=80),
-       st.integers(1, 6))
-def test_matches_brute_force(spark, pairs, partitions):
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 5)), min_size=1, max_size=80))
+def test_matches_brute_force(spark, pairs):
     rows = [(g, ts, i) for i, (g, ts) in enumerate(pairs)]
-    assert numbered(spark, rows, partitions) == brute(rows)
-
-
-def test_global_rank_is_a_permutation(spark):
-    df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("v"))
-    out = ranking.global_rank(df, [F.asc("v")], "r", 5).collect()
-    assert sorted((r.v, r.r) for r in out) == [(v, v + 1) for v in range(500)]
+    assert numbered(spark, rows) == brute(rows)
 
 
 def test_latest_flag_marks_one_row_per_group(spark):
@@ -56,18 +50,3 @@ def test_latest_flag_marks_one_row_per_group(spark):
     assert {r.key: r.top for r in out.collect()} == {1: False, 2: False, 3: True, 4: None, 5: True}
     grouped = ranking.latest_flag(df, "g", [F.col("ts")], "key", "top", null_group_is_group=True)
     assert {r.key: r.top for r in grouped.collect()}[4] is True
-
-
-def test_hot_group_large_enough_to_sample_bounds(spark):
-    # Range bounds are sampled once the group outgrows the sample size; with exchange
-    # reuse off, every evaluation samples anew, so the ranks must not depend on it.
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.exchange.reuse", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.exchange.reuse", "false")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        rows = [("hot", (i * 7919) % 1000, i) for i in range(60000)]
-        rows += [(f"c{i % 50}", i % 9, 100000 + i) for i in range(2000)]
-        assert numbered(spark, rows, partitions=6) == brute(rows)
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)

@@ -8,9 +8,10 @@ import datetime as dt
 import posixpath
 
 from compare import bag, spark_rows
+from subfunnel import jobs
 from subfunnel.config import ReportConfig
 from subfunnel.plans import report
-from subfunnel.sources.tables import load_inputs
+from subfunnel.sources.tables import load_catalog_inputs, load_inputs
 
 
 def test_refresh_publishes_the_report_of_the_business_date(spark, sf0001):
@@ -26,3 +27,17 @@ def test_refresh_publishes_the_report_of_the_business_date(spark, sf0001):
     assert posixpath.dirname(again.inputFiles()[0]) != first_folder
     assert bag(spark_rows(spark.table("funnel_report_refresh_test"))) == want
     assert bag(spark_rows(spark.read.parquet(first_folder))) == want
+
+
+def test_other_sessions_read_the_published_report(spark, sf0001):
+    shown = jobs.funnel_report_merged(spark, sf0001)
+    assert spark.newSession().table("funnel_report_merged").count() == shown.count() > 0
+
+
+def test_refresh_reads_catalog_tables(spark, sf0001):
+    for table, frame in load_inputs(spark, sf0001).as_dict().items():
+        frame.createOrReplaceTempView(table)
+    now = dt.datetime(2022, 6, 14, 15, 0, tzinfo=dt.timezone.utc)
+    found = report.funnel_report_refresh(spark, load_catalog_inputs(spark), now=now, name="funnel_report_of_catalog")
+    want = report.funnel_report_merged(load_inputs(spark, sf0001), ReportConfig(as_of=dt.date(2022, 6, 15)))
+    assert bag(spark_rows(found)) == bag(spark_rows(want))

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import bag, spark_rows
+from subfunnel import jobs
 from subfunnel import schema as sc
 from subfunnel.config import ReportConfig
 from subfunnel.operators import enrich, traffic as T
@@ -96,3 +97,22 @@ def test_streaming_first_coupon_replaces_answers(spark, sf0001):
     )
     assert early > 0
     assert bag(spark_rows(got)) == bag(spark_rows(enrich.first_coupon(inputs, CFG)))
+
+
+def test_late_files_with_old_time_stamps_are_read(spark, sf0001):
+    landing, drop = _drops(spark, sf0001, sc.WEB_SESSIONS, "date_aest", parts=2)
+    state = _state()
+    drop(0)
+    first = streams.ingest_web_sessions(spark, landing, state_dir=state, glob="web_sessions-*.parquet").count()
+    drop(1)
+    os.utime(os.path.join(landing, "web_sessions-1.parquet"), (1e9, 1e9))
+    both = streams.ingest_web_sessions(spark, landing, state_dir=state, glob="web_sessions-*.parquet").count()
+    assert first < both == read_table(spark, sf0001, sc.WEB_SESSIONS).count()
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="folders-", dir="/tmp")
+    for table, frame in load_inputs(spark, sf0001).as_dict().items():
+        frame.repartition(3).write.parquet(os.path.join(base, f"{table}.parquet"))
+    assert jobs.ingest_web_sessions(spark, base).count() == read_table(spark, sf0001, sc.WEB_SESSIONS).count()
+    assert bag(spark_rows(jobs.streaming_daily_traffic(spark, base))) == bag(spark_rows(jobs.daily_traffic(spark, base)))
