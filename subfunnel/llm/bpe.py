@@ -29,11 +29,11 @@ from subfunnel.llm.frames import corpus_table, with_text_results
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct words that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: The query's cost grows with the square of a word's length. Longer words, in bytes, are
 #: contracted one by one with a heap: the same pairs in the same order.
 LONG_WORD = 200
-_TEXT_BYTES = 2 << 20
+_TEXT_BYTES = 1 << 20
 _WORDS_PER_QUERY = 20_000
 
 _ENCODE = """
@@ -136,7 +136,7 @@ class Coder:
         tokens = vocabulary.tokens
         left, right, merged = vocabulary.merges.T
         sizes = np.array([len(t) for t in tokens], np.int32)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "120MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "80MB"})
         self._load("merges", {"left_id": left, "right_id": right, "id": merged, "size": sizes[merged]})
         self._load("vocabulary", {"id": np.arange(len(tokens), dtype=np.int32), "bytes": [t.hex() for t in tokens]})
         self._pairs: dict[tuple[int, int], int] = {}
