@@ -36,26 +36,29 @@ LONG_WORD = 200
 _TEXT_BYTES = 1 << 20
 _WORDS_PER_QUERY = 20_000
 
+# A token stands at the place of its last byte and knows the id of the token after it (-1 at
+# the end of a word), so a step needs no join of tokens with their neighbours.
 _ENCODE = """
-WITH RECURSIVE state(place, id, stop, done) AS (
-    SELECT place, id, place + 1, false FROM word_bytes
+WITH RECURSIVE state(place, start, id, next, done) AS (
+    SELECT place, place, id::BIGINT, next::BIGINT, false FROM word_bytes
     UNION ALL
     SELECT s.place,
+           CASE WHEN s.place = best.place THEN best.start ELSE s.start END,
            CASE WHEN s.place = best.place THEN best.id ELSE s.id END,
-           CASE WHEN s.place = best.place THEN best.stop ELSE s.stop END,
+           CASE WHEN s.place = best.start - 1 THEN best.id ELSE s.next END,
            best.place IS NULL
     FROM state s LEFT JOIN (
-        SELECT word, choice & 1099511627775 AS place, (choice >> 40)::INTEGER AS id, stop FROM (
+        SELECT word, choice & 1099511627775 AS start, choice >> 40 AS id, place, gone FROM (
             SELECT l.place >> 20 AS word,
-                   min(m.id::BIGINT << 40 | l.place) AS choice,
-                   arg_min(l.place + m.size, m.id::BIGINT << 40 | l.place) AS stop
-            FROM state l JOIN state r ON r.place = l.stop
-            JOIN merges m ON m.left_id = l.id AND m.right_id = r.id
-            WHERE NOT l.done GROUP BY 1)
+                   min(m.id << 40 | l.start) AS choice,
+                   arg_min(l.start + m.size - 1, m.id << 40 | l.start) AS place,
+                   arg_min(l.place, m.id << 40 | l.start) AS gone
+            FROM state l JOIN merges m ON m.pair = (l.id << 32 | l.next)
+            WHERE l.next >= 0 AND NOT l.done GROUP BY 1)
     ) best ON best.word = s.place >> 20
-    WHERE NOT s.done AND (best.place IS NULL OR s.place <= best.place OR s.place >= best.stop)
+    WHERE NOT s.done AND (best.place IS NULL OR s.place <> best.gone)
 )
-SELECT place >> 20 AS word, id FROM state WHERE done ORDER BY place
+SELECT place >> 20 AS word, id::INTEGER AS id FROM state WHERE done ORDER BY place
 """
 
 _DECODE = """
@@ -137,7 +140,8 @@ class Coder:
         left, right, merged = vocabulary.merges.T
         sizes = np.array([len(t) for t in tokens], np.int32)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "80MB"})
-        self._load("merges", {"left_id": left, "right_id": right, "id": merged, "size": sizes[merged]})
+        self._load("merges", {
+            "pair": left.astype(np.int64) << 32 | right, "id": merged.astype(np.int64), "size": sizes[merged]})
         self._load("vocabulary", {"id": np.arange(len(tokens), dtype=np.int32), "bytes": [t.hex() for t in tokens]})
         self._pairs: dict[tuple[int, int], int] = {}
         self._byte_id = np.zeros(256, np.int32)
@@ -187,7 +191,10 @@ class Coder:
         data = np.frombuffer(b"".join(found), np.uint8)
         offset = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         place = (np.repeat(np.arange(len(found)), sizes) << 20) + offset
-        self._db.register("word_bytes", pa.table({"place": place, "id": self._byte_id[data]}))
+        ids = self._byte_id[data]
+        after = np.append(ids[1:], -1)
+        after[np.cumsum(sizes) - 1] = -1
+        self._db.register("word_bytes", pa.table({"place": place, "id": ids, "next": after}))
         rows = self._db.sql(_ENCODE).to_arrow_table()
         return np.bincount(rows.column("word").to_numpy(), minlength=len(found)), rows.column("id").to_numpy()
 
@@ -257,8 +264,9 @@ class Coder:
             self._db.register("runs", pa.table({
                 "run": np.repeat(np.arange(len(sizes)), sizes), "place": np.arange(sizes.sum()),
                 "id": words.gather(ids, begin, sizes)}))
-            decoded = [bytes.fromhex(h) for h in self._db.sql(_DECODE).to_arrow_table().column("bytes").to_pylist()]
-            self._runs.learn(keys[new], np.array([len(d) for d in decoded]), np.frombuffer(b"".join(decoded), np.uint8))
+            digits, ends = words.encoded(self._db.sql(_DECODE).to_arrow_table().column("bytes").combine_chunks())
+            decoded = np.frombuffer(bytes.fromhex(digits.tobytes().decode()), np.uint8)
+            self._runs.learn(keys[new], np.diff(ends) // 2, decoded)
         sizes, data = self._runs.read(keys, index)
         return data, np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, bounds)]
 
