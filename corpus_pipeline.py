@@ -37,10 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives back its text."""
     vocabulary = bpe.Vocabulary.read(bpe.default_rank_file())
-    text = F.coalesce("text", F.lit(""))
-    coded = bpe.encode_texts(docs, vocabulary, ["doc_id", "source", "text"]).withColumn("text", F.xxhash64(text.cast("binary")))
-    decoded = bpe.decode_tokens(coded, vocabulary)
-    return decoded.select("doc_id", "source", "tokens", (F.xxhash64("decoded") == F.col("text")).alias("round_trip"))
+    content = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary"))
+    coded = bpe.encode_and_decode(docs.withColumn("content", content), vocabulary, ["doc_id", "source", "content"])
+    return coded.select("doc_id", "source", "tokens", (F.xxhash64("decoded") == F.col("content")).alias("round_trip"))
 
 
 STAGES = [

@@ -298,6 +298,29 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], into:
     return with_text_results(docs, keep, into, "ids array<int>", setup, _TEXT_BYTES).withColumn(into, F.col(into)["ids"])
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, the token ids of each whole ``text`` (``tokens``) and the bytes
+    that these ids stand for (``decoded``), to check a text's round trip. One worker does
+    both, so a task holds the vocabulary once."""
+    def setup():
+        coder = _coder(vocabulary)
+
+        def code(texts: pa.Array) -> dict[str, pa.Array]:
+            ids, bounds = coder.encode(texts)
+            return {"tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), ids), "decoded": _binary(*coder.decode(ids, bounds))}
+
+        return code
+
+    coded = with_text_results(docs, keep, "coded", "tokens array<int>, decoded binary", setup, _TEXT_BYTES)
+    return coded.select(*keep, "coded.tokens", "coded.decoded")
+
+
+def _binary(data: np.ndarray, places: np.ndarray) -> pa.Array:
+    """The ranges of data that begin at ``places`` (whose last is the end)."""
+    return pa.Array.from_buffers(
+        pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)])
+
+
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", into: str = "decoded") -> DataFrame:
     """All columns and, in ``into``, the bytes that the ids in ``tokens`` stand for. Null
     ids decode like an empty list."""
@@ -312,9 +335,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens
                 part = batch.slice(at, 1000)
                 lists = part.column(names.index(tokens)).fill_null([])
                 bounds = lists.offsets.to_numpy().astype(np.int64)
-                data, places = coder.decode(lists.flatten().to_numpy(), bounds - bounds[0])
-                decoded = pa.Array.from_buffers(
-                    pa.binary(), part.num_rows, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)])
+                decoded = _binary(*coder.decode(lists.flatten().to_numpy(), bounds - bounds[0]))
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*names, into])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(into, T.BinaryType())]))
@@ -329,7 +350,7 @@ def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None
     """Every document encoded and decoded again: ``doc_id``, ``n_tokens``, and SHA-256 of
     the comma-joined ids (``ids_sha256``) and of the decoded bytes (``decoded_sha256``)."""
     vocabulary = Vocabulary.read(rank_file or default_rank_file())
-    coded = decode_tokens(encode_texts(corpus_table(spark, folder, "documents"), vocabulary, ["doc_id"]), vocabulary)
+    coded = encode_and_decode(corpus_table(spark, folder, "documents"), vocabulary, ["doc_id"])
     return coded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
