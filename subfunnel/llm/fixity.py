@@ -56,13 +56,10 @@ def damaged_records(one: DataFrame, other: DataFrame) -> DataFrame:
     both = one.select(F.lit("one").alias("replica"), *columns).union(other.select(F.lit("other"), *columns))
     suspect = None
     for level in reversed(merkle_levels(both)):
-        sides = []
-        for name in ("one", "other"):
-            side = level.where(F.col("replica") == name)
-            if suspect is not None:
-                side = side.join(suspect, ["archive", "parent"], "left_semi")
-            sides.append(side.select("archive", "node", F.col("hash").alias(f"hash_{name}")))
-        differing = sides[0].join(sides[1], ["archive", "node"], "full").where(~F.col("hash_one").eqNullSafe(F.col("hash_other")))
+        if suspect is not None:
+            level = level.join(suspect, ["archive", "parent"], "left_semi")
+        hashes = [F.max(F.when(F.col("replica") == name, F.col("hash"))).alias(f"hash_{name}") for name in ("one", "other")]
+        differing = level.groupBy("archive", "node").agg(*hashes).where(~F.col("hash_one").eqNullSafe(F.col("hash_other")))
         suspect = differing.select("archive", F.col("node").alias("parent"))
     status = F.when(F.col("hash_other").isNull(), "only in one").when(F.col("hash_one").isNull(), "only in other")
     return differing.select("archive", F.col("node").alias("offset"), status.otherwise("changed").alias("status"), "hash_one", "hash_other")
