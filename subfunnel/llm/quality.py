@@ -1,12 +1,16 @@
 """Quality rules whose cutoffs come with a guarantee on good documents.
 
 Every rule compares one property of a text with a ladder of cutoffs, from loose to
-strict. Labelled documents held out for this decide how strict each rule may be: a cutoff
-is certified when an exact binomial test shows that, in its stratum, it rejects less than
-``MAX_FALSE_REJECTION / number of rules`` of the good documents. Cutoffs are tested from
-loose to strict, stopping at the first that fails, and the test level is divided by the
-number of rules. So with probability ``CONFIDENCE`` all rules together reject at most
-``MAX_FALSE_REJECTION`` of a stratum's good documents.
+strict. All rules are tightened together, a step at a time, and labelled documents held
+out for this decide how far: a step is certified when an exact binomial test shows that,
+in its stratum, the rules together reject less than ``MAX_FALSE_REJECTION`` of the good
+documents. Steps are tested from loose to strict, stopping at the first that fails. So
+with probability ``CONFIDENCE`` the rules reject at most ``MAX_FALSE_REJECTION`` of a
+stratum's good documents, and 299 good documents are enough to certify a step.
+
+A rule that doesn't suit a stratum, such as word length where words aren't spaced, would
+stop all others at the first step. Documents without a label show which rules to leave
+out, so that the choice doesn't depend on the documents that the test counts.
 """
 
 from __future__ import annotations
@@ -24,9 +28,12 @@ from subfunnel.sources.storage import cut_lineage
 
 MAX_FALSE_REJECTION = 0.01
 CONFIDENCE = 0.95
-#: A looser cutoff is preferred while it still catches this share of the bad documents
-#: that the strictest certified cutoff catches.
+#: A looser step is preferred while it still catches this share of the bad documents
+#: that the strictest certified step catches.
 ENOUGH = 0.98
+#: A rule is left out where its loosest cutoff rejects more than this share of a
+#: stratum's documents without a label.
+UNSUITED = 0.5
 
 #: Property, and its cutoffs from loose to strict; a text fails a cutoff by exceeding it.
 RULES = {
@@ -61,7 +68,7 @@ def _binomial_at_most(k: int, n: int, p: float) -> float:
 @F.pandas_udf(T.BooleanType())
 def _certified(rejected: pd.Series, good: pd.Series) -> pd.Series:
     """Whether so few rejections refute a false rejection rate above the limit."""
-    limit, level = MAX_FALSE_REJECTION / len(RULES), (1 - CONFIDENCE) / len(RULES)
+    limit, level = MAX_FALSE_REJECTION, 1 - CONFIDENCE
     # From the expected count on, the tail is far above any useful level.
     return pd.Series([k < n * limit and _binomial_at_most(k, n, limit) <= level
                       for k, n in zip(rejected.astype(int), good.astype(int), strict=True)], dtype=bool)
@@ -79,30 +86,34 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "la
     ``doc_id`` and ``quality`` (1 good, 0 bad). A document labelled both ways counts as
     good; labels without a document, or with a null id or quality, are left out. The
     result has ``stratum_key`` and ``steps``: for each rule the position of the
-    cutoff to apply, counted from 1, or null where no cutoff is certified.
+    cutoff to apply, counted from 1, or null where the rule is left out. Strata without a
+    certified step have no row.
     """
     quality = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("good")).where("good is not null")
-    labelled = measured.join(quality, "doc_id").select(
-        group_key(stratum).alias("stratum_key"), "good",
-        F.posexplode(_first_failed("statistics")).alias("rule", "failed"),
-    )
+    compared = measured.join(quality, "doc_id", "left").select(
+        group_key(stratum).alias("stratum_key"), "good", _first_failed("statistics").alias("failed"))
+    suited = compared.where("good is null").groupBy("stratum_key").agg(
+        F.array(*[F.avg((F.col("failed")[i] == 1).cast("int")) <= UNSUITED for i in range(len(RULES))]).alias("suited"))
+    every_rule = F.array(*[F.lit(True)] * len(RULES))
+    labelled = compared.where("good is not null").join(F.broadcast(suited), "stratum_key", "left").select(
+        "stratum_key", "good", F.coalesce("suited", every_rule).alias("suited"), "failed",
+    ).withColumn("failed", F.array_min(F.zip_with("failed", "suited", lambda step, used: F.when(used, step))))
     steps = range(1, 1 + max(map(len, RULES.values())))
     count = lambda j, good: F.count_if((F.col("failed") <= j) & (F.col("good") == good))
-    counted = labelled.groupBy("stratum_key", "rule").agg(
+    counted = labelled.groupBy("stratum_key", "suited").agg(
         F.count_if("good").alias("n_good"),
         F.array(*[F.struct(count(j, True).alias("good"), count(j, False).alias("bad")) for j in steps]).alias("rejects"),
     )
-    tested = counted.select("stratum_key", "rule", "n_good", F.posexplode("rejects").alias("step", "rejects")).select(
-        "stratum_key", "rule", (F.col("step") + 1).alias("step"), "rejects.bad",
+    tested = counted.select("stratum_key", "suited", "n_good", F.posexplode("rejects").alias("step", "rejects")).select(
+        "stratum_key", "suited", (F.col("step") + 1).alias("step"), "rejects.bad",
         _certified("rejects.good", "n_good").alias("passes"),
     )
-    ladder = Window.partitionBy("stratum_key", "rule")
+    ladder = Window.partitionBy("stratum_key")
     allowed = tested.withColumn("all_pass", F.min("passes").over(ladder.orderBy("step"))).where("all_pass")
     best = allowed.withColumn("most", F.max("bad").over(ladder))
     chosen = best.where((F.col("most") > 0) & (F.col("bad") >= ENOUGH * F.col("most")))
-    chosen = chosen.groupBy("stratum_key", "rule").agg(F.min("step").alias("step"))
-    by_rule = [F.min(F.when(F.col("rule") == i, F.col("step"))) for i in range(len(RULES))]
-    return chosen.groupBy("stratum_key").agg(F.array(*by_rule).alias("steps"))
+    chosen = chosen.groupBy("stratum_key", "suited").agg(F.min("step").alias("step"))
+    return chosen.select("stratum_key", F.transform("suited", lambda used: F.when(used, F.col("step"))).alias("steps"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
