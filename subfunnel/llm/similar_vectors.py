@@ -10,6 +10,7 @@ inside it counts.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,13 @@ from subfunnel.operators.components import connected_components
 from subfunnel.sources.storage import cut_lineage
 
 LEAST_COSINE = 0.95
-TABLES = 3
+#: More tables miss fewer pairs. With six, about 2 in 1000 isolated pairs with a cosine of
+#: just ``LEAST_COSINE`` share no cell, and fewer of the closer ones.
+TABLES = 6
 #: Lattice points that make up a cell, of eight directions each.
 _POINTS = 2
 #: Cells per unit length of a vector; finer cells mean fewer comparisons.
-_SCALE = 4.0
+_SCALE = 2.0
 #: Neighbouring cells that a vector also looks into, nearest first.
 _PROBES = 3
 #: Vectors that one task compares with each other.
@@ -64,9 +67,10 @@ def lattice_cells(vectors: np.ndarray) -> np.ndarray:
     random = np.random.default_rng(size)
     cells = []
     for _ in range(TABLES):
-        directions = random.standard_normal((size, width))
+        # Scaled so that the distance of two vectors is kept on average, whatever their size.
+        directions = random.standard_normal((size, width)) / math.sqrt(width)
         if size >= width:
-            directions = np.linalg.qr(directions)[0]
+            directions = np.linalg.qr(directions)[0] * math.sqrt(size / width)
         at = vectors @ directions * _SCALE + random.random(width)
         point = np.hstack([nearest_lattice_point(at[:, k : k + 8]) for k in range(0, width, 8)])
         # The further a vector leans towards a step, the nearer that neighbour is.
