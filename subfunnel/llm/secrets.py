@@ -38,9 +38,8 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of three to eight letters, in lower case."""
-    share = F.pmod(F.xxhash64("text", F.lit(9)), F.lit(64)) == 0
-    words = docs.where(share).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0))).alias("word"))
+    """The most frequent words of three to eight letters in all texts, in lower case."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS)
     return [r.word for r in top.collect()]
 
