@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-Any long run of key-like characters with a digit is a candidate. The forest judges it by
+Any long run of key-like characters is a candidate, and so is any value, however short,
+that is assigned to a name such as ``password`` or ``token``. The forest judges it by
 its length, its changes between character classes, how much of it common words cover, the
 path it comes from and the words around it. Everything runs as DataFrame operations.
 """
@@ -17,6 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
+_NAME = (
+    r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private)[_-]?key)[\w-]*"
+    r"""["'\])]*\s*""")
+_SIGN = r"""[:=]+>?\s*["'(]*"""
+#: A name that secrets are assigned to, up to where the value starts.
+ASSIGNMENT = _NAME + _SIGN
+#: A value after a tab, without the punctuation that follows it.
+_VALUE = r"""\t[^\s"'`;&<>]*[^\s"'`;&<>,.:)\]}]"""
 #: Labelled findings to learn from, about.
 TRAIN_FINDINGS = 20_000
 DICTIONARY_WORDS = 200
@@ -26,15 +35,24 @@ _CONTEXT_BUCKETS = 64
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in the whole ``text``: ``doc_id``, ``path``, ``word`` (its place
-    among the words), ``candidate``, and the words ``before_2``, ``before`` and ``after``."""
-    words = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
-    hits = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(CANDIDATE))
-    beside = lambda step: F.coalesce(F.get("words", F.col("word") + step), F.lit(""))
-    return words.select("*", F.explode(hits).alias("word")).select(
-        "doc_id", "path", "word", beside(-2).alias("before_2"), beside(-1).alias("before"), beside(1).alias("after"),
-        F.explode(F.regexp_extract_all(beside(0), F.lit(CANDIDATE), F.lit(0))).alias("candidate"),
-    ).where(F.col("candidate").rlike("[0-9]"))
+    among the words), ``candidate``, the words ``before_2``, ``before`` and ``after``, and
+    ``assigned``, whether a name such as ``password`` stands before it."""
+    names = F.col("text").rlike(ASSIGNMENT)
+    words = docs.where(F.col("text").rlike(CANDIDATE) | names).select(
+        "doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"), names.alias("names"))
+    at = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    up_to = lambda i: F.concat_ws(" ", at(i - 2), at(i - 1), at(i))
+    hits = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
+                    lambda i: at(i).rlike(CANDIDATE) | (F.col("names") & up_to(i).rlike(ASSIGNMENT)))
+    word = F.col("word")
+    # The word follows the name and sign that may end the words before it. A tab takes the
+    # place of each name with a sign; a name without one is cut off at the space.
+    name = F.regexp_extract(F.concat_ws(" ", at(word - 2), at(word - 1)), f"{_NAME}(?:{_SIGN})?$", 0)
+    marked = F.regexp_replace(F.regexp_replace(F.concat_ws(" ", name, at(word)), ASSIGNMENT, "\t"), "(?s)^.* ", "")
+    found = words.select("*", F.explode(hits).alias("word")).select(
+        "doc_id", "path", "word", at(word - 2).alias("before_2"), at(word - 1).alias("before"), at(word + 1).alias("after"),
+        F.explode(F.regexp_extract_all(marked, F.lit(f"{_VALUE}|{CANDIDATE}"), F.lit(0))).alias("found"))
+    return found.select("*", F.ltrim("found", F.lit("\t")).alias("candidate"), F.col("found").startswith("\t").alias("assigned")).drop("found")
 
 
 def common_words(docs: DataFrame) -> list[str]:
@@ -56,7 +74,7 @@ def _features(dictionary: list[str]) -> dict[str, Column]:
         "covered": 1 - F.length(F.regexp_replace(F.lower(found), known, "")) / length,
         "path_bucket": bucket(F.coalesce("path", F.lit(""))),
         "before_2_bucket": bucket(F.col("before_2")), "before_bucket": bucket(F.col("before")), "after_bucket": bucket(F.col("after")),
-        "assigned": F.col("before").rlike("[=:]$").cast("double"),
+        "assigned": (F.col("assigned") | F.col("before").rlike("[=:]$")).cast("double"),
     }
 
 
