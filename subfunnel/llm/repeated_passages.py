@@ -1,11 +1,10 @@
 """Passages of 35 words or more that also stand elsewhere in the corpus.
 
-Relative Lempel-Ziv parsing against the corpus itself. The reference is an index of
-blocks: every text is cut where the smallest hash of the eight-word runs in a sliding
-35-word window changes place, so equal passages are cut at equal places. A document is
-parsed greedily into factors, series of blocks that the index has more than once. Where a
-factor begins or ends, only part of a block may be repeated; there every 35-word window is
-looked up by itself, so a repeat that crosses a factor's boundary is found as well.
+Every text is cut into blocks where the smallest hash of the eight-word runs in a sliding
+35-word window changes place, so equal passages are cut at equal places. Blocks are counted
+over the whole corpus by the eight words they are cut at. Where all blocks with the same
+eight words are equal, they are repeated as a whole. Where they differ, only a part may be
+repeated; there every 35-word window is counted by itself.
 
 Blocks, windows and texts are compared by 64-bit hashes.
 """
