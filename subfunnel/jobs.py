@@ -9,15 +9,18 @@ reproducible; pass ``cfg=ReportConfig(as_of=...)`` for another date, or use
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subfunnel import schema as sc
 from subfunnel.config import ReportConfig
 from subfunnel.operators import diagnostics, enrich, subscriptions as subs, traffic as tr
-from subfunnel.plans import cohorts, identity, models, report, summaries
+from subfunnel.plans import active, attribution, cohorts, history, identity, models, report, revenue, summaries
 from subfunnel.sources import validation
 from subfunnel.streaming import streams
-from subfunnel.sources.tables import load_inputs, table_path
+from subfunnel.sources.tables import load_inputs, name_inputs, read_table, table_path
 
 DEFAULT = ReportConfig()
 
@@ -164,9 +167,14 @@ def shift_prior_terminations(spark: SparkSession, base: str, cfg: ReportConfig =
 
 # Reports.
 
+def _merged(spark: SparkSession, base: str, cfg: ReportConfig) -> DataFrame:
+    """The merged report for further use, without publishing it."""
+    return report.funnel_report_merged(_inputs(spark, base), cfg)
+
+
 def funnel_report_merged(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """The merged report, stored and published as the view ``funnel_report_merged``."""
-    return report.publish(report.funnel_report_merged(_inputs(spark, base), cfg), "funnel_report_merged", cfg)
+    return report.publish(_merged(spark, base, cfg), "funnel_report_merged")
 
 
 def funnel_report_true_counts(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -210,30 +218,30 @@ def validate_inputs(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT)
 # Report roll-ups and guards.
 
 def yoy_daily_comparison(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return summaries.yoy_daily_comparison(funnel_report_merged(spark, base, cfg))
+    return summaries.yoy_daily_comparison(_merged(spark, base, cfg))
 
 
 def year_to_date_comparison(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return summaries.year_to_date_comparison(funnel_report_merged(spark, base, cfg), cfg.as_of)
+    return summaries.year_to_date_comparison(_merged(spark, base, cfg), cfg.as_of)
 
 
 def funnel_totals_by_channel(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return summaries.funnel_totals_by_channel(funnel_report_merged(spark, base, cfg))
+    return summaries.funnel_totals_by_channel(_merged(spark, base, cfg))
 
 
 def monthly_funnel_summary(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return summaries.monthly_funnel_summary(funnel_report_merged(spark, base, cfg))
+    return summaries.monthly_funnel_summary(_merged(spark, base, cfg))
 
 
 def report_form_reconciliation(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Days both forms cover: from the stacked window's start to yesterday."""
     return summaries.report_form_reconciliation(
-        funnel_report_merged(spark, base, cfg), funnel_report_stacked(spark, base, cfg), cfg.stacked_start, cfg.as_of
+        _merged(spark, base, cfg), funnel_report_stacked(spark, base, cfg), cfg.stacked_start, cfg.as_of
     )
 
 
 def channel_funnel_conversion(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return summaries.channel_funnel_conversion(funnel_report_merged(spark, base, cfg))
+    return summaries.channel_funnel_conversion(_merged(spark, base, cfg))
 
 
 def top_channel_details(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -241,20 +249,45 @@ def top_channel_details(spark: SparkSession, base: str, cfg: ReportConfig = DEFA
 
 
 def report_consistency_check(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return summaries.report_consistency_check(funnel_report_merged(spark, base, cfg))
+    return summaries.report_consistency_check(_merged(spark, base, cfg))
 
 
 def report_restatement_diff(
-    spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, earlier_as_of=None
+    spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT, earlier_as_of: dt.date | None = None
 ) -> DataFrame:
-    """The report as of ``cfg.as_of`` against a run a week earlier (or ``earlier_as_of``)."""
-    import datetime as dt
-
+    """The report as of ``cfg.as_of`` against a run a week earlier (or ``earlier_as_of``),
+    each over the subscription records as exported by its day."""
     earlier = cfg.replace(as_of=earlier_as_of or cfg.as_of - dt.timedelta(days=7))
-    inputs = _inputs(spark, base)
-    return summaries.report_restatement_diff(
-        report.funnel_report_merged(inputs, earlier), report.funnel_report_merged(inputs, cfg), earlier.as_of
-    )
+    inputs, changes = _inputs(spark, base), read_table(spark, base, sc.SUBSCRIPTION_CHANGES)
+
+    def run(at: ReportConfig) -> DataFrame:
+        known = history.records_known_on(changes, at.as_of)
+        return report.funnel_report_merged(dataclasses.replace(inputs, subscription_dim=known), at)
+
+    return summaries.report_restatement_diff(run(earlier), run(cfg), earlier.as_of)
+
+
+def subscription_record_history(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return history.subscription_record_history(read_table(spark, base, sc.SUBSCRIPTION_CHANGES))
+
+
+def published_catalog_report(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Names the tables in ``base`` in the catalog database ``funnel_source``, then
+    publishes the report over them as the view ``funnel_report_catalog``."""
+    name_inputs(spark, base, "funnel_source")
+    return report.published_catalog_report(spark, "funnel_source", "funnel_report_catalog", cfg)
+
+
+def active_subscriptions_daily(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return active.active_subscriptions_daily(_inputs(spark, base), cfg)
+
+
+def signup_touch_attribution(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return attribution.signup_touch_attribution(_inputs(spark, base), cfg)
+
+
+def channel_lifetime_revenue(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return revenue.channel_lifetime_revenue(_inputs(spark, base), cfg)
 
 
 # Cohorts and conversion.

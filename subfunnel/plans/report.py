@@ -15,6 +15,8 @@ aggregations.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,7 @@ from subfunnel.functions import periods as P
 from subfunnel.functions.dates import add_years, business_date
 from subfunnel.operators import enrich, subscriptions as subs, traffic as tr
 from subfunnel.operators.ranking import union_all
-from subfunnel.sources.storage import fresh_path
-from subfunnel.sources.tables import Inputs, load_inputs
+from subfunnel.sources.tables import Inputs, load_catalog_inputs, load_inputs
 
 
 def pad(
@@ -158,19 +159,33 @@ def funnel_report_stacked(inputs: Inputs, cfg: ReportConfig = ReportConfig()) ->
     ])
 
 
-def publish(report: DataFrame, name: str, cfg: ReportConfig) -> DataFrame:
-    """Write the report to a new folder, then point the catalog view ``name`` at it.
+def publish(report: DataFrame, name: str) -> DataFrame:
+    """Store the report as a catalog table of its own, then point the view ``name`` at it.
 
     Every session of the catalog reads the view. Replacing it is one step, so readers see
-    the previous run or this one, never a mix, and earlier runs stay in their folders.
+    the previous run or this one, never a mix, and a run that fails leaves the previous
+    report in place. Tables of earlier runs, ``<name>_run_<id>``, stay until dropped.
     """
     spark = report.sparkSession
-    path = fresh_path(spark, "published", name, f"as_of={cfg.as_of.isoformat()}")
-    report.write.parquet(path)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    table = f"{name}_run_{uuid.uuid4().hex}"
+    report.write.format("parquet").saveAsTable(table)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
     return spark.table(name)
 
 
+def published_catalog_report(
+    spark: SparkSession, source: str, name: str, cfg: ReportConfig = ReportConfig()
+) -> DataFrame:
+    """The merged report over the inputs that the catalog database ``source`` names,
+    published as the view ``name`` and read back through a session of its own.
+
+    The inputs are checked before anything is written: if a table or column is missing or
+    has another type, the run fails and the view keeps the earlier report.
+    """
+    publish(funnel_report_merged(load_catalog_inputs(spark, source), cfg), name)
+    return spark.newSession().table(name)
+
+
 def funnel_report_refresh(
     spark: SparkSession, source: str | Inputs, cfg: ReportConfig = ReportConfig(), name: str = "funnel_report",
     now=None,
@@ -180,8 +195,8 @@ def funnel_report_refresh(
     Reads the business date once, computes the merged report for it over the whole
     window and publishes it as the view ``name``. ``source`` is the folder of the stored
     tables, or an ``Inputs`` bundle such as :func:`load_catalog_inputs` returns. A rerun
-    after a stop publishes the same rows from a new folder.
+    after a stop publishes the same rows from a new table.
     """
     cfg = cfg.replace(as_of=business_date(cfg.business_tz, now))
     inputs = load_inputs(spark, source) if isinstance(source, str) else source
-    return publish(funnel_report_merged(inputs, cfg), name, cfg)
+    return publish(funnel_report_merged(inputs, cfg), name)

@@ -13,6 +13,8 @@ SUBSCRIPTION_TRANSACTIONS = "subscription_transactions"
 COUPON_DIM = "coupon_dim"
 CHANNEL_DIM = "channel_dim"
 GEO_NETWORK = "geo_network"
+# Successive exports of subscription records; the report itself doesn't read them.
+SUBSCRIPTION_CHANGES = "subscription_changes"
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -56,6 +58,16 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 
 INPUT_TABLES = tuple(INPUT_SCHEMAS)
 
+#: What an export says about a subscription record, without the record's key.
+RECORD_STATE = tuple(f.name for f in INPUT_SCHEMAS[SUBSCRIPTION_DIM].fields[1:])
+
+#: Every table the jobs read.
+TABLE_SCHEMAS: dict[str, T.StructType] = INPUT_SCHEMAS | {
+    SUBSCRIPTION_CHANGES: T.StructType([
+        *_schema(("change_key", L), ("exported_at", TS)).fields, *INPUT_SCHEMAS[SUBSCRIPTION_DIM].fields,
+    ]),
+}
+
 # Report keys. The first two are the period tag and the day; the other seven are the
 # report dimensions.
 CHANNEL_LEVELS = ("channel", "sub_channel", "channel_detail")

@@ -25,7 +25,7 @@ def schema_problems(df: DataFrame, table: str) -> list[str]:
     """Declared columns of ``table`` that ``df`` lacks or types differently."""
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
-    for f in sc.INPUT_SCHEMAS[table].fields:
+    for f in sc.TABLE_SCHEMAS[table].fields:
         if f.name not in actual:
             problems.append(f"{table}.{f.name} is missing")
         elif actual[f.name] != f.dataType:
@@ -41,7 +41,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     problems = schema_problems(df, table)
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.select(*[f.name for f in sc.INPUT_SCHEMAS[table].fields])
+    return df.select(*[f.name for f in sc.TABLE_SCHEMAS[table].fields])
 
 
 def table_path(base: str, table: str) -> str:
@@ -90,6 +90,14 @@ def load_inputs(spark: SparkSession, base: str) -> Inputs:
         return Inputs(**dict(zip(sc.INPUT_TABLES, frames)))
 
 
+def name_inputs(spark: SparkSession, base: str, database: str) -> None:
+    """Give the eight inputs stored under ``base`` catalog names in ``database``, which is
+    created if it's missing. The names are views, so a table may be one file or many."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in sc.INPUT_TABLES:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{table_path(base, table)}`")
+
+
 def load_catalog_inputs(spark: SparkSession, database: str | None = None) -> Inputs:
     """Read and validate the eight inputs from catalog tables of the same names."""
     prefix = f"{database}." if database else ""

@@ -38,14 +38,16 @@ def file_stream(
     """Files matching ``glob`` in ``folder`` as a stream of ``table`` rows with the
     table's declared schema, oldest files first.
 
-    ``folder`` may also name a single file. A file counts however old its time stamp is.
+    ``folder`` may also name a single file, which Spark streams only as a match of a
+    pattern. A file counts however old its time stamp is.
     Each path is read once: a file that is overwritten under its name is not read again.
     """
     reader = spark.readStream.schema(sc.INPUT_SCHEMAS[table]).option("pathGlobFilter", glob)
     reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    *start, end = folder.rstrip("/")
+    return reader.parquet("".join(start) + (end if end in "*?]}" else f"[{end}]"))
 
 
 def default_state_dir(spark: SparkSession, job: str, *identity: str) -> str:

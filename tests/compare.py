@@ -10,12 +10,12 @@ from collections import Counter
 import duckdb
 
 from subfunnel import oracle
-from subfunnel.schema import INPUT_TABLES
+from subfunnel.schema import TABLE_SCHEMAS
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in INPUT_TABLES:
+    for t in TABLE_SCHEMAS:
         path = os.path.join(base, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con

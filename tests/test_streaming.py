@@ -116,3 +116,13 @@ def test_jobs_read_tables_stored_as_folders(spark, sf0001):
         frame.repartition(3).write.parquet(os.path.join(base, f"{table}.parquet"))
     assert jobs.ingest_web_sessions(spark, base).count() == read_table(spark, sf0001, sc.WEB_SESSIONS).count()
     assert bag(spark_rows(jobs.streaming_daily_traffic(spark, base))) == bag(spark_rows(jobs.daily_traffic(spark, base)))
+
+
+def test_jobs_read_tables_stored_as_single_files(spark, sf0001):
+    rows = bag(spark_rows(jobs.ingest_web_sessions(spark, sf0001)))
+    assert rows == bag(spark_rows(read_table(spark, sf0001, sc.WEB_SESSIONS)))
+    for streamed, batch in [
+        (jobs.streaming_daily_traffic, jobs.daily_traffic), (jobs.streaming_daily_signups, jobs.daily_signups),
+        (jobs.streaming_first_coupon, jobs.first_coupon),
+    ]:
+        assert bag(spark_rows(streamed(spark, sf0001))) == bag(spark_rows(batch(spark, sf0001)))
