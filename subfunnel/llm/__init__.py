@@ -6,9 +6,12 @@ from subfunnel.llm import (
     language,
     mixing,
     near_duplicates,
+    packing,
     personal_data,
     quality,
     repeated_passages,
     secrets,
     similar_vectors,
+    spelling,
+    token_alignment,
 )
