@@ -8,24 +8,32 @@ ranks are given in Spark.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subfunnel.llm import words
 from subfunnel.llm.frames import corpus_table
-from subfunnel.llm.word_results import Lists, WordResults, byte_level_tokenizer, default_tokenizer_file, sums
+from subfunnel.llm.word_results import (
+    TEXT_BYTES, Lists, WordResults, byte_level_tokenizer, default_tokenizer_file, sums,
+)
+from subfunnel.llm.words import gather
 from subfunnel.sources.storage import fresh_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Parts into which the pieces of one length are dealt for ranking.
 SHARES = 1024
 
@@ -80,6 +88,47 @@ def plan(histogram: dict[int, int], size: int) -> list[Slots]:
     return slots
 
 
+class _TokenizedWords(Lists):
+    """Token ids of words."""
+
+    def __init__(self, vocabulary: bytes) -> None:
+        super().__init__()
+        self._tokenizer = byte_level_tokenizer(vocabulary)
+        ids = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[i for token, i in ids.items() if token.endswith("</w>")]] = True
+
+    def add(self, new: list[str]) -> None:
+        plain = np.fromiter((LETTERS.fullmatch(w) is not None for w in new), bool, len(new))
+        # Tokenized as one text, as each word of letters has a single token that ends a word.
+        joined = np.array(self._ids([" ".join(compress(new, plain))])[0], np.int64)
+        other = self._ids([*compress(new, ~plain)])
+        sizes, starts = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        sizes[plain] = np.diff(np.flatnonzero(self._ends_word[joined]), prepend=-1)
+        sizes[~plain] = [*map(len, other)]
+        for kind in (plain, ~plain):
+            starts[kind] = np.cumsum(sizes[kind]) - sizes[kind]
+        starts[~plain] += len(joined)
+        ids = np.concatenate((joined, np.fromiter(chain.from_iterable(other), np.int64)))
+        self.extend(gather(ids, starts, sizes), sizes)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Parts of the texts between which the tokenizer never joins characters: words without
+    the white space between them, and the marks that follow a word."""
+    apart = pc.replace_substring_regex(texts.fill_null(""), "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])", r"\1 \2")
+    return pc.ascii_split_whitespace(apart)
+
+
+@lru_cache(1)
+def _tokenized_words(vocabulary: bytes) -> WordResults:
+    """One table for all tasks of a Python worker."""
+    return WordResults(_TokenizedWords(vocabulary))
+
+
 def tokenized_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document's token ids, with an end
     mark, cut into pieces of ``size`` tokens. A null text is empty.
@@ -89,22 +138,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKE
     content = Path(vocabulary).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_level_tokenizer(content)
-
-        def new_table():
-            ids = Lists()
-
-            def add(new: list[str]) -> None:
-                for found in tokenizer.encode_batch_fast(new, add_special_tokens=False):
-                    ids.append(found.ids)
-
-            return ids, add
-
-        results = WordResults(r"[^\t-\r ]+", new_table)
-        for batch in words.chunks(batches):
-            table, rows, sizes = results.look_up([t or "" for t in batch.column(1).to_pylist()])
-            ids = table.take(rows).astype("<u4")
-            ends = np.cumsum(sums(table.sizes(rows), sizes))
+        results = _tokenized_words(content)
+        for batch in words.chunks(batches, 1, TEXT_BYTES):
+            rows, sizes = results.look_up(_words(batch.column(1)))
+            ids = results.table.take(rows).astype("<u4")
+            ends = np.cumsum(sums(results.table.sizes(rows), sizes))
             yield _pieces(batch.column(0), np.split(ids, ends[:-1]), size)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"

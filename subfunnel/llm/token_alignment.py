@@ -14,16 +14,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subfunnel.llm import words
 from subfunnel.llm.frames import corpus_table
-from subfunnel.llm.word_results import SPACED_WORD, Lists, WordResults, byte_level_tokenizer, default_tokenizer_file, sums
+from subfunnel.llm.word_results import (
+    TEXT_BYTES, Lists, WordResults, byte_level_tokenizer, default_tokenizer_file, spaced_words, sums,
+)
 from subfunnel.sources.storage import fresh_path
 
 _SHIFT = 20
@@ -45,87 +50,101 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def groups_of(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[slice, slice]]:
-    """The groups of two tokenizations of one text: slices of both, each up to the next
-    offset at which tokens of both end."""
-    index_a = {end: i for i, end in enumerate(ends_a, 1)}
-    index_b = {end: i for i, end in enumerate(ends_b, 1)}
-    i = j = 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        yield slice(i, index_a[end]), slice(j, index_b[end])
-        i, j = index_a[end], index_b[end]
-
-
-def links_of(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
-    """Positions, within one group, of every two tokens whose bytes overlap."""
-    i = j = 0
-    while i < len(ends_a) and j < len(ends_b):
-        yield i, j
-        a, b = ends_a[i], ends_b[j]
-        i, j = i + (a <= b), j + (b <= a)
-
-
-class _Table:
-    """Alignment of each distinct word. ``groups`` is null where the tokenizers' bytes aren't
-    those of the word."""
-
-    def __init__(self) -> None:
-        self.counts, self.links = Lists(), Lists()
-        self.groups: list[str | None] = []
+def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each tokenizer lie before every offset at which tokens of both end.
+    Each two consecutive ones bound a group."""
+    index_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1), strict=True))
+    index_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1), strict=True))
+    shared = sorted(index_a.keys() & index_b.keys())
+    return tuple(np.fromiter(map(index.__getitem__, shared), np.int64, len(shared)) for index in (index_a, index_b))
 
 
-class _Aligner:
-    """Aligns words with the white space before them."""
+class _Alignments:
+    """Alignments of words with the white space before them. ``groups`` is null where the
+    tokenizers' bytes aren't those of the word."""
 
     def __init__(self, vocabulary_a: bytes, model_b: bytes) -> None:
         import sentencepiece
 
+        self.counts, self.links = Lists(), Lists()
+        self.groups: list[str | None] = []
         self._a = byte_level_tokenizer(vocabulary_a)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         byte = byte_of_character()
-        self._bytes_a = {i: bytes(map(byte.__getitem__, t)) for t, i in self._a.get_vocab(with_added_tokens=False).items()}
+        ids = sorted((i, t) for t, i in self._a.get_vocab(with_added_tokens=False).items())
+        self._bytes_a = [b""] * (ids[-1][0] + 1)
+        for i, token in ids:
+            self._bytes_a[i] = bytes(map(byte.__getitem__, token))
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._bytes_b = [bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                          for i, p in enumerate(pieces)]
-
-    def new_table(self):
-        table = _Table()
-        return table, lambda new: self._add(table, new)
-
-    def _add(self, table: _Table, new: list[str]) -> None:
-        found_a = self._a.encode_batch_fast(new, add_special_tokens=False)
+        # Each id's text within a group, and at the end of its part of the group.
+        self._text_a, self._text_b = (
+            np.array([[f"{i},", f"{i}{end}"] for i in range(len(entries))], object)
+            for entries, end in ((self._bytes_a, "|"), (self._bytes_b, ";")))
+        self._sizes_a, self._sizes_b = (np.array([*map(len, e)]) for e in (self._bytes_a, self._bytes_b))
+
+    def keep(self, rows: np.ndarray) -> None:
+        self.counts.keep(rows)
+        self.links.keep(rows)
+        self.groups = [self.groups[r] for r in rows.tolist()]
+
+    def add(self, new: list[str]) -> None:
+        found_a = [e.ids for e in self._a.encode_batch_fast(new, add_special_tokens=False)]
         # A line break in front takes the space that this tokenizer adds; neither joins with
         # what follows, so both are dropped again.
-        found_b = self._b.encode(["\n" + w for w in new], num_threads=1)
-        for word, a, b in zip(new, found_a, found_b, strict=True):
-            self._align(table, word.encode(), a.ids, b[2:])
-
-    def _align(self, table: _Table, word: bytes, a: list[int], b: list[int]) -> None:
-        of_a, of_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if b"".join(of_a) != word or b"".join(of_b) != word:
-            table.counts.append((0, 0, 0))
-            table.links.append(())
-            table.groups.append(None)
-            return
-        ends_a, ends_b = np.cumsum([*map(len, of_a)]).tolist(), np.cumsum([*map(len, of_b)]).tolist()
-        groups, links = [], []
-        for in_a, in_b in groups_of(ends_a, ends_b):
-            ids_a, ids_b = a[in_a], b[in_b]
-            groups.append(",".join(map(str, ids_a)) + "|" + ",".join(map(str, ids_b)))
-            links += [ids_a[i] << _SHIFT | ids_b[j] for i, j in links_of(ends_a[in_a], ends_b[in_b])]
-        table.counts.append((len(a), len(b), len(groups)))
-        table.links.append(links)
-        table.groups.append(";".join(groups))
+        found_b = [ids[2:] for ids in self._b.encode(["\n" + w for w in new], num_threads=1)]
+        whole = [b"".join(map(self._bytes_a.__getitem__, a)) == b"".join(map(self._bytes_b.__getitem__, b)) == w.encode()
+                 for w, a, b in zip(new, found_a, found_b, strict=True)]
+        sizes_a, sizes_b = (
+            np.fromiter((len(ids) * w for ids, w in zip(found, whole, strict=True)), np.int64, len(new)) for found in (found_a, found_b))
+        a, b = (np.fromiter(chain.from_iterable(compress(found, whole)), np.int64) for found in (found_a, found_b))
+        self._align(a, b, sizes_a, sizes_b, whole)
+
+    def _align(self, a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray, whole: list[bool]) -> None:
+        """Aligns the tokens of all words at once, as if they were one text: where a word ends,
+        so do tokens of both tokenizers."""
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        cuts_a, cuts_b = shared_ends(ends_a, ends_b)
+        word_ends = np.cumsum(sizes_a)
+        groups_before = np.searchsorted(cuts_a, np.append(0, word_ends), "right")
+        self.counts.extend(np.stack([sizes_a, sizes_b, np.diff(groups_before)], 1).ravel(), np.full(len(sizes_a), 3))
+        # Bytes between two neighbouring ends lie in one token of each: these two are linked.
+        ends = np.union1d(ends_a, ends_b)
+        of_a, of_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        links_before = np.searchsorted(of_a, np.append(0, word_ends))
+        self.links.extend(a[of_a] << _SHIFT | b[of_b], np.diff(links_before))
+        self.groups += self._written(a, b, cuts_a, cuts_b, sizes_a + sizes_b, whole)
+
+    def _written(self, a, b, cuts_a, cuts_b, sizes, whole) -> list[str | None]:
+        """The groups of each word as text."""
+        text = np.empty(len(a) + len(b), object)
+        at_a, at_b = np.arange(len(a)), np.arange(len(b))
+        group_a, group_b = np.searchsorted(cuts_a, at_a, "right"), np.searchsorted(cuts_b, at_b, "right")
+        # A group's ids of the first tokenizer stand before those of the second.
+        text[at_a + np.append(0, cuts_b)[group_a]] = self._text_a[a, (at_a + 1 == cuts_a[group_a]).astype(int)]
+        text[at_b + cuts_a[group_b]] = self._text_b[b, (at_b + 1 == cuts_b[group_b]).astype(int)]
+        ends = np.cumsum(sizes).tolist()
+        text = text.tolist()
+        return ["".join(text[end - n : end])[:-1] if w else None for end, n, w in zip(ends, sizes.tolist(), whole, strict=True)]
+
+
+@lru_cache(1)
+def _alignments(vocabulary_a: bytes, model_b: bytes) -> WordResults:
+    """One table for all tasks of a Python worker."""
+    return WordResults(_Alignments(vocabulary_a, model_b))
 
 
 def _aligned_texts(results: WordResults, texts: pa.Array) -> list[pa.Array]:
     """For each text: token, group and link counts, the digest of its groups, and its
     distinct links with their numbers."""
-    # A text that is null or empty has no words; any other begins with the added space.
-    table, rows, sizes = results.look_up([" " + t if t else "" for t in texts.to_pylist()])
+    table = results.table
+    # A text that is null or empty has nothing to align; any other begins with the added space.
+    has_text = pc.greater(pc.binary_length(texts.fill_null("")), 0)
+    rows, sizes = results.look_up(spaced_words(pc.if_else(has_text, pc.binary_join_element_wise(" ", texts.fill_null(""), ""), "")))
     ends = np.cumsum(sizes)
     groups = [[table.groups[r] for r in rows[e - n : e].tolist()] for e, n in zip(ends, sizes, strict=True)]
-    whole = np.array([None not in g for g in groups], bool)
+    whole = np.array([None not in g for g in groups], bool) & has_text.to_numpy(zero_copy_only=False)
     rows = rows[np.repeat(whole, sizes)]
     sizes = sizes * whole
     counts = table.counts.take(rows).reshape(-1, 3)
@@ -152,8 +171,8 @@ def aligned_documents(docs: DataFrame, vocabulary_a: str, model_b: str) -> DataF
     files = [Path(vocabulary_a).read_bytes(), Path(model_b).read_bytes()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = WordResults(SPACED_WORD, _Aligner(*files).new_table)
-        for batch in words.chunks(batches):
+        results = _alignments(*files)
+        for batch in words.chunks(batches, 2, TEXT_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *_aligned_texts(results, batch.column(2))], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -10,11 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from subfunnel.llm import packing, spelling, token_alignment
+from subfunnel.llm import packing, spelling, token_alignment, word_results
 from subfunnel.llm.word_results import WHITE_SPACE, default_tokenizer_file
 
 TEXTS = "doc_id long, text string"
@@ -29,7 +30,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     ]
     gaps = [" ", " ", " ", "  ", "\n", "\n\n", "\t", " \n ", "\xa0", " ", " ", "　", "\x85", ""]
     texts = ["".join(rng.choice(pieces) + rng.choice(gaps) for _ in range(rng.randrange(1, 40))) for _ in range(300)]
-    texts += [None, "", " ", "\n", "   ", " lead", "trail ", "under▁score", "x" * 20_000, "word " * 9_000, texts[0], texts[0]]
+    texts += [None, "", " ", "\n", "   ", " lead", "trail ", "under▁score", "x" * 20_000, "word " * 500, texts[0], texts[0]]
     return [*enumerate(texts), (None, "no id"), (3, "repeated id")]
 
 
@@ -38,11 +39,28 @@ def odd_docs(spark):
     return spark.createDataFrame(odd_texts(), TEXTS).repartition(5)
 
 
+def test_rare_words_are_forgotten(monkeypatch):
+    """Looked up again and again, words have the same results, whatever was forgotten."""
+    monkeypatch.setattr(word_results, "REMEMBERED", 2_000)
+
+    class Codes(word_results.Lists):
+        def add(self, new: list[str]) -> None:
+            self.extend(np.array([ord(c) for w in new for c in w], np.int64), np.array([len(w) for w in new]))
+
+    results, rng = word_results.WordResults(Codes()), random.Random(3)
+    for _ in range(60):
+        texts = [[f"w{int(rng.expovariate(0.02))}" for _ in range(rng.randrange(40))] for _ in range(5)]
+        rows, sizes = results.look_up(pa.array(texts, pa.list_(pa.string())))
+        assert "".join(map(chr, results.table.take(rows))) == "".join(w for t in texts for w in t)
+        assert sizes.tolist() == [*map(len, texts)]
+    assert len(results._rows) < 200
+
+
 def test_white_space_is_that_of_unicode():
     import regex
 
-    assert {chr(i) for i in range(0x110000) if regex.match(r"\s", chr(i))} == set(
-        regex.findall(f"[{WHITE_SPACE}]", "".join(map(chr, range(0x110000)))))
+    every = "".join(map(chr, range(0x110000)))
+    assert regex.findall(r"\s", every) == regex.findall(f"[{WHITE_SPACE}]", every)
 
 
 def _aligned_by_brute_force(rows):
