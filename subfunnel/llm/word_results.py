@@ -23,7 +23,7 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 TEXT_BYTES = 1 << 22
 #: Characters of distinct words to remember in one Python worker, counting some for each
 #: word's own upkeep.
-REMEMBERED = 20_000_000
+REMEMBERED = 10_000_000
 _UPKEEP = 16
 
 
