@@ -280,7 +280,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def mask_documents(docs: DataFrame) -> DataFrame:
     """The documents with personal data masked in ``text`` and ``n_chars`` adjusted; the
     other columns stay as they are."""
-    found = with_personal_data(docs, docs.columns, "masked_text", train_model(docs))
-    text = F.col("masked_text.masked")
-    changed = {"text": text, "n_chars": F.when(F.col("n_chars").isNotNull(), F.length(text)).cast(docs.schema["n_chars"].dataType)}
-    return found.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
+    # The other columns travel as one, so their names can't clash with any used here.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    found = with_personal_data(whole, ["document"], "found", train_model(docs))
+    text = F.col("found.masked")
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("document.n_chars").isNotNull(), F.length(text)).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
