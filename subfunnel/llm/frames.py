@@ -69,3 +69,25 @@ def with_text_results(
 
     text = docs["text"].alias(free_name(docs, "text_to_read"))
     return docs.select(*keep, text).mapInArrow(run, schema)
+
+
+def text_results(text: Column, fields: str, setup: Callable[[], TextFunction], most: int = words.CHUNK_BYTES) -> Column:
+    """As :func:`with_text_results`, as a column: only the text is handed to Python, while
+    the other columns of a row wait in Spark."""
+    result = T.StructType.fromDDL(fields)
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    kinds = [to_arrow_type(f.dataType) for f in result.fields]
+
+    @F.arrow_udf(result)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = setup()
+        for texts in batches:
+            parts = [pa.StructArray.from_arrays([pa.array([], k) for k in kinds], result.names)]
+            for part in words.chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), 0, most):
+                found = apply(part.column(0))
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(found[n], k) for n, k in zip(result.names, kinds, strict=True)], result.names))
+            yield pa.concat_arrays(parts)
+
+    return run(text)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subfunnel.llm.frames import corpus_table, group_key, with_text_results
+from subfunnel.llm.frames import corpus_table, group_key, text_results
 from subfunnel.llm.quality_stats import STATISTICS, measure
 from subfunnel.sources.storage import cut_lineage
 
@@ -74,28 +74,37 @@ def _certified(rejected: pd.Series, good: pd.Series) -> pd.Series:
                       for k, n in zip(rejected.astype(int), good.astype(int), strict=True)], dtype=bool)
 
 
-def text_statistics(docs: DataFrame, keep: list[str], into: str = "statistics") -> DataFrame:
-    """The ``keep`` columns and a struct ``into`` of the text's statistics."""
-    return with_text_results(docs, keep, into, ", ".join(f"{s} long" for s in STATISTICS), lambda: measure)
+def text_statistics() -> Column:
+    """A struct of the text's statistics."""
+    return text_results(F.col("text"), ", ".join(f"{s} long" for s in STATISTICS), lambda: measure)
+
+
+def measured_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, lang, content, statistics) of every document; ``content`` is equal for equal
+    texts. Stored, so that each text is measured once."""
+    return cut_lineage(docs.select("doc_id", "lang", F.xxhash64("text").alias("content"), text_statistics().alias("statistics")))
 
 
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The cutoffs that labelled documents allow, one row per stratum.
 
-    ``measured`` has ``doc_id``, the stratum column and ``statistics``; ``labels`` has
-    ``doc_id`` and ``quality`` (1 good, 0 bad). A document labelled both ways counts as
-    good; labels without a document, or with a null id or quality, are left out. The
+    ``measured`` has ``doc_id``, the stratum column, ``content`` and ``statistics``;
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Copies of a text count once in
+    a stratum, as the test needs independent draws; a text labelled both ways counts as
+    good. Labels without a document, or with a null id or quality, are left out. The
     result has ``stratum_key`` and ``steps``: for each rule the position of the
     cutoff to apply, counted from 1, or null where the rule is left out. Strata without a
     certified step have no row.
     """
     quality = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("good")).where("good is not null")
     compared = measured.join(quality, "doc_id", "left").select(
-        group_key(stratum).alias("stratum_key"), "good", _first_failed("statistics").alias("failed"))
+        group_key(stratum).alias("stratum_key"), "content", "good", _first_failed("statistics").alias("failed"))
     suited = compared.where("good is null").groupBy("stratum_key").agg(
         F.array(*[F.avg((F.col("failed")[i] == 1).cast("int")) <= UNSUITED for i in range(len(RULES))]).alias("suited"))
     every_rule = F.array(*[F.lit(True)] * len(RULES))
-    labelled = compared.where("good is not null").join(F.broadcast(suited), "stratum_key", "left").select(
+    texts = compared.where("good is not null").groupBy("stratum_key", "content").agg(
+        F.max("good").alias("good"), F.first("failed").alias("failed"))
+    labelled = texts.join(F.broadcast(suited), "stratum_key", "left").select(
         "stratum_key", "good", F.coalesce("suited", every_rule).alias("suited"), "failed",
     ).withColumn("failed", F.array_min(F.zip_with("failed", "suited", lambda step, used: F.when(used, step))))
     steps = range(1, 1 + max(map(len, RULES.values())))
@@ -121,7 +130,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 
     ``base_failed``: fewer than 20 words, or more than 30% of them in repeated 8-word
     runs. ``kept``: false for those and for texts that fail a certified cutoff of their
-    stratum. A stratum without certified cutoffs loses only texts that fail the base.
+    stratum. A stratum without certified cutoffs loses only texts that fail the base, as do
+    null and empty texts, which have no words.
     """
     n_words, repeated = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
     first_failed, fails = _first_failed("statistics"), F.lit(False)
@@ -129,7 +139,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
         fails |= F.coalesce(first_failed[rule] <= F.col("steps")[rule], F.lit(False))
     return (
         measured.withColumn("stratum_key", group_key(stratum))
-        .join(cutoffs, "stratum_key", "left")
+        # A stratum has cutoffs only with hundreds of labelled documents, so these are few.
+        .join(F.broadcast(cutoffs), "stratum_key", "left")
         .withColumn("base_failed", (n_words < 20) | (100 * repeated > 30 * n_words))
         .withColumn("kept", ~F.col("base_failed") & ~fails)
         .drop("stratum_key", "steps")
@@ -139,16 +150,15 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document: ``doc_id``, the five statistics,
     ``base_failed`` and ``kept``."""
-    measured = cut_lineage(text_statistics(corpus_table(spark, folder, "documents"), ["doc_id", "lang"]))
+    measured = measured_documents(corpus_table(spark, folder, "documents"))
     cutoffs = certified_cutoffs(measured, corpus_table(spark, folder, "labels"))
     return judge(measured, cutoffs).select("doc_id", "statistics.*", "base_failed", "kept")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns as they are."""
-    measured = cut_lineage(text_statistics(docs, ["doc_id", "lang"]))
-    cutoffs = certified_cutoffs(measured, labels)
-    inputs = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("lang"), F.col("text"))
-    judged = judge(text_statistics(inputs, ["document", "lang"]), cutoffs)
+    cutoffs = cut_lineage(certified_cutoffs(measured_documents(docs), labels))
+    # Measured again, which costs less than joining the verdicts to whole documents.
+    inputs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "lang", "text")
+    judged = judge(inputs.select("document", "lang", text_statistics().alias("statistics")), cutoffs)
     return judged.where("kept").select("document.*")

@@ -36,7 +36,8 @@ _CONTEXT_BUCKETS = 64
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in the whole ``text``: ``doc_id``, ``path``, ``word`` (its place
     among the words), ``candidate``, the words ``before_2``, ``before`` and ``after``, and
-    ``assigned``, whether a name such as ``password`` stands before it."""
+    ``assigned``, whether a name such as ``password`` stands before it. Null and empty texts
+    have none."""
     names = F.col("text").rlike(ASSIGNMENT)
     words = docs.where(F.col("text").rlike(CANDIDATE) | names).select(
         "doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"), names.alias("names"))
@@ -74,23 +75,31 @@ def _features(dictionary: list[str]) -> dict[str, Column]:
         "covered": 1 - F.length(F.regexp_replace(F.lower(found), known, "")) / length,
         "path_bucket": bucket(F.coalesce("path", F.lit(""))),
         "before_2_bucket": bucket(F.col("before_2")), "before_bucket": bucket(F.col("before")), "after_bucket": bucket(F.col("after")),
-        "assigned": (F.col("assigned") | F.col("before").rlike("[=:]$")).cast("double"),
     }
 
 
-def train_forest(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
+def train_forest(labelled: DataFrame, dictionary: list[str]) -> PipelineModel | None:
     """From candidates with a ``secret`` column (true or false). Rows without a label are
-    left out; about ``TRAIN_FINDINGS`` rows are used."""
+    left out; about ``TRAIN_FINDINGS`` rows are used. Without labelled rows there is no
+    forest."""
     known = labelled.where("secret is not null")
-    share = min(1.0, TRAIN_FINDINGS / max(1, known.count()))
+    n = known.count()
+    if not n:
+        return None
+    share = min(1.0, TRAIN_FINDINGS / n)
     chosen = known.where(F.pmod(F.xxhash64("candidate", "word"), F.lit(1 << 30)) < share * (1 << 30))
     rows = chosen.select(F.col("secret").cast("double").alias("label"), *[c.alias(n) for n, c in _features(dictionary).items()])
     forest = RandomForestClassifier(numTrees=_TREES, maxDepth=_DEPTH, seed=4, probabilityCol="votes", rawPredictionCol="raw")
     return Pipeline(stages=[VectorAssembler(inputCols=list(_features(dictionary)), outputCol="features"), forest]).fit(rows)
 
 
-def likely_secrets(found: DataFrame, forest: PipelineModel, dictionary: list[str], least: float = 0.5) -> DataFrame:
-    """The candidates that the forest takes for secrets, with their ``probability``."""
+def likely_secrets(
+    found: DataFrame, forest: PipelineModel | None, dictionary: list[str], least: float = 0.5,
+) -> DataFrame:
+    """The candidates that the forest takes for secrets, with their ``probability``. Without a
+    forest every candidate stays, and its probability is null."""
+    if forest is None:
+        return found.withColumn("probability", F.lit(None).cast("double"))
     judged = forest.transform(found.withColumns(_features(dictionary)))
     probability = F.get(vector_to_array("votes"), F.lit(1))
     return judged.withColumn("probability", F.coalesce(probability, F.lit(0.0))).where(F.col("probability") >= least).select(
