@@ -93,12 +93,12 @@ def signups(inputs: Inputs, attributed: DataFrame, spans: list[P.Span], cfg: Rep
     country) and, independently, every attribution row (for the channel levels); a side
     without a match gives one NULL row. Rather than materialise every pair, each side is
     first counted per (session id, value) and a signup contributes the product of the
-    two counts. Both counts are computed on data already partitioned by session id.
+    two counts. Few sessions lead to a signup, so only these are counted.
     Signups without a session id skip the joins.
     """
     tagged = _signup_days(inputs, spans, cfg)
-    countries = attributed.groupBy(SID, "geonetwork_country").agg(F.count(F.lit(1)).alias("_na"))
-    levels = inputs.session_channel.groupBy(SID, *CHANNEL_LEVELS).agg(F.count(F.lit(1)).alias("_nb"))
+    countries = attributed.join(tagged.select(SID), SID, "left_semi").groupBy(SID, "geonetwork_country").agg(F.count(F.lit(1)).alias("_na"))
+    levels = inputs.session_channel.join(tagged.select(SID), SID, "left_semi").groupBy(SID, *CHANNEL_LEVELS).agg(F.count(F.lit(1)).alias("_nb"))
     keyed = (
         tagged.where(F.col(SID).isNotNull())
         .join(countries, SID, "left")
@@ -139,8 +139,8 @@ def signups_total(inputs: Inputs, spans: list[P.Span], cfg: ReportConfig) -> Dat
     per-session-id counts joined one-to-one.
     """
     tagged = _signup_days(inputs, spans, cfg)
-    session_rows = inputs.web_sessions.groupBy(SID).agg(F.count(F.lit(1)).alias("_ns"))
-    channel_rows = inputs.session_channel.groupBy(SID).agg(F.count(F.lit(1)).alias("_nc"))
+    session_rows = inputs.web_sessions.join(tagged.select(SID), SID, "left_semi").groupBy(SID).agg(F.count(F.lit(1)).alias("_ns"))
+    channel_rows = inputs.session_channel.join(tagged.select(SID), SID, "left_semi").groupBy(SID).agg(F.count(F.lit(1)).alias("_nc"))
     keyed = (
         tagged.where(F.col(SID).isNotNull())
         .join(session_rows, SID, "left")

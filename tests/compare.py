@@ -17,7 +17,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLE_SCHEMAS:
         path = os.path.join(base, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
