@@ -40,6 +40,20 @@ def with_row_mark(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("mark"))
 
 
+def sample_texts(rows: DataFrame, most: int, group: str | None = None) -> DataFrame:
+    """About ``most`` distinct texts, of each value of ``group`` if given, chosen by a hash:
+    ``text``, the group and ``draw``, the hash, which gives them a lasting order. Copies of a
+    text count once, however many rows they hold. Rows where either is null are left out."""
+    by = [group] if group else []
+    draw = F.xxhash64("text", F.lit(11))
+    known = rows.select(*by, "text").dropna()
+    sizes = known.groupBy(*by).agg(F.approx_count_distinct("text", 0.02).alias("n_texts"))
+    # One row for each group, for whose values a model holds far more on the driver.
+    drawn = known.withColumn("draw", draw).join(F.broadcast(sizes), by or None, "inner" if by else "cross")
+    drawn = drawn.where(F.pmod("draw", F.lit(1 << 30)) * F.col("n_texts") < most * (1 << 30))
+    return drawn.groupBy(*by, "draw").agg(F.first("text").alias("text"))
+
+
 def with_text_results(
     docs: DataFrame, keep: list[str], into: str, fields: str, setup: Callable[[], TextFunction],
     most: int = words.CHUNK_BYTES,

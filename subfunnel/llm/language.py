@@ -2,12 +2,14 @@
 
 A multinomial logistic regression over hashed TF-IDF weights of character pairs and
 triples, trained by follow-the-regularised-leader with L1 and L2 penalties, so that most
-weights are zero. A temperature fitted on documents that training did not see turns its
+weights are zero. Document frequencies come from all labelled texts, weights from a sample
+of each language. A temperature fitted on documents that training did not see turns its
 scores into probabilities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subfunnel.llm.frames import corpus_table, with_text_results
+from subfunnel.llm import words
+from subfunnel.llm.frames import corpus_table, sample_texts, with_text_results
 
-#: Training documents per language, about; bounds what the driver trains on.
+#: Distinct training texts per language, about; bounds what the driver trains on.
 TRAIN_PER_LANGUAGE = 800
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -30,7 +33,8 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     joined = "\n" + "\n".join(texts)  # every text of n characters begins n + 1 pairs
     chars = np.frombuffer((joined + "\n\n").encode("utf-32-le", "replace"), np.uint32)
     pairs = chars[:-2] * np.uint32(0x9E3779B1) + chars[1:-1]
-    triples = (pairs * np.uint32(0x85EBCA77) + chars[2:]) * np.uint32(0xC2B2AE3D)
+    third = np.where(chars[1:-1] == ord("\n"), np.uint32(ord("\n")), chars[2:])  # never sees past a line break
+    triples = (pairs * np.uint32(0x85EBCA77) + third) * np.uint32(0xC2B2AE3D)
     pairs = pairs * np.uint32(0x27D4EB2F)
     shift = np.uint32(32 - (BUCKETS.bit_length() - 1))
     return np.stack([pairs >> shift, triples >> shift]), np.array([len(t) + 1 for t in texts])
@@ -52,6 +56,31 @@ def _vectors(texts: pa.Array) -> dict[str, list]:
     return {"buckets": buckets, "shares": shares}
 
 
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of the partition hold each bucket; -1 stands for all texts."""
+    holding, texts = np.zeros(BUCKETS, np.int64), 0
+    for batch in words.chunks(batches, 0):
+        grams, counts = _ngrams(_lower(batch.column(0)))
+        ends = np.cumsum(counts)
+        for start, end in zip(ends - counts, ends, strict=True):
+            held = np.zeros(BUCKETS, bool)
+            held[grams[:, start:end]] = True
+            holding += held
+        texts += len(counts)
+    found = np.flatnonzero(holding)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.append(found, -1)), pa.array(np.append(holding[found], texts))], ["bucket", "texts"])
+
+
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """IDF of every bucket over all rows of ``texts``, whose only column is ``text``."""
+    counts = texts.mapInArrow(_count_texts, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    rows = counts.toArrow()  # at most one row for each bucket
+    holding = np.zeros(BUCKETS + 1)
+    holding[rows.column("bucket").to_numpy()] = rows.column("texts").to_numpy()
+    return np.log((1 + holding[-1]) / (1 + holding[:-1])) + 1
+
+
 @dataclass
 class LanguageModel:
     """``weights`` has a row per bucket and a column per language, IDF and temperature
@@ -83,12 +112,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def fit(labels: list[str], buckets: list[np.ndarray], shares: list[np.ndarray]) -> LanguageModel:
+def fit(labels: list[str], buckets: list[np.ndarray], shares: list[np.ndarray], idf: np.ndarray) -> LanguageModel:
     """Trains on four fifths of the given documents and calibrates on the rest."""
     languages = sorted(set(labels))
     target = np.searchsorted(languages, labels)
-    seen = np.bincount(np.concatenate(buckets), minlength=BUCKETS)
-    idf = np.log((1 + len(labels)) / (1 + seen)) + 1
     values = [s * idf[b] for b, s in zip(buckets, shares, strict=True)]
     scale = len(values) / sum(np.linalg.norm(v) for v in values)
 
@@ -125,19 +152,17 @@ def fit(labels: list[str], buckets: list[np.ndarray], shares: list[np.ndarray])
 
 def train_language_model(docs: DataFrame) -> LanguageModel | None:
     """A model from the documents' ``text`` and ``lang``, or None without any labelled
-    text. Rows where either is null are left out. Takes about ``TRAIN_PER_LANGUAGE`` rows
-    of each language, chosen by a hash of the text."""
-    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_language"))
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) * F.col("n_language")
-    chosen = labelled.join(sizes, "lang").where(draw < TRAIN_PER_LANGUAGE * (1 << 30))
-    vectors = with_text_results(chosen, ["lang"], "grams", "buckets array<int>, shares array<float>", lambda: _vectors)
-    rows = vectors.toArrow()
+    text. Rows where either is null are left out. Learns weights from about
+    ``TRAIN_PER_LANGUAGE`` distinct texts of each language."""
+    labelled = docs.where("lang is not null and text is not null")
+    chosen = sample_texts(labelled, TRAIN_PER_LANGUAGE, "lang")
+    vectors = with_text_results(chosen, ["lang", "draw"], "grams", "buckets array<int>, shares array<float>", lambda: _vectors)
+    rows = vectors.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
     if not rows.num_rows:
         return None
     grams = rows.column("grams").combine_chunks()
     buckets, shares = ([x.values.to_numpy() for x in grams.field(name)] for name in ("buckets", "shares"))
-    return fit(rows.column("lang").to_pylist(), buckets, shares)
+    return fit(rows.column("lang").to_pylist(), buckets, shares, inverse_frequencies(labelled.select("text")))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[str]) -> DataFrame:
@@ -153,7 +178,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[
 
 def held_out_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, by a model that saw four of five of them:
-    ``doc_id``, ``held_out`` (not trained on), ``lang_pred``, ``score``."""
+    ``doc_id``, ``held_out`` (not trained on), ``lang_pred``, ``score``. A document without
+    an id isn't held out; a null text, or one without letters, is ``und`` with score 0."""
     docs = corpus_table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = train_language_model(docs.where(~held_out))
