@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from subfunnel import schema as sc
 from subfunnel.config import ReportConfig
 from subfunnel.operators import diagnostics, enrich, subscriptions as subs, traffic as tr
-from subfunnel.plans import active, attribution, cohorts, history, identity, models, report, revenue, summaries
+from subfunnel.plans import active, attribution, cohorts, history, identity, models, reconciliation, report, revenue, summaries, visitors
 from subfunnel.sources import validation
+from subfunnel.sources.storage import fresh_path
 from subfunnel.streaming import streams
 from subfunnel.sources.tables import load_inputs, name_inputs, read_table, table_path
 
@@ -290,6 +291,10 @@ def channel_lifetime_revenue(spark: SparkSession, base: str, cfg: ReportConfig =
     return revenue.channel_lifetime_revenue(_inputs(spark, base), cfg)
 
 
+def payment_reconciliation(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return reconciliation.payment_reconciliation(_inputs(spark, base))
+
+
 # Cohorts and conversion.
 
 def termination_cohorts(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -334,6 +339,12 @@ def approx_monthly_visitors(spark: SparkSession, base: str, cfg: ReportConfig =
     return tr.approx_monthly_visitors(_inputs(spark, base), cfg)
 
 
+def rolling_visitors(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    store = fresh_path(spark, "visitor-summaries")
+    visitors.add_sessions(tr.attributed_sessions(_inputs(spark, base), cfg), store, cfg.as_of.isoformat())
+    return visitors.rolling_visitors(spark, store, cfg)
+
+
 def visitor_identity_clusters(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return identity.visitor_identity_clusters(_inputs(spark, base))
 
@@ -368,3 +379,7 @@ def streaming_first_coupon(spark: SparkSession, base: str, cfg: ReportConfig = D
     return streams.streaming_first_coupon(
         spark, table_path(base, sc.SUBSCRIPTION_TRANSACTIONS), _inputs(spark, base), cfg
     )
+
+
+def streaming_current_subscriptions(spark: SparkSession, base: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return streams.streaming_current_subscriptions(spark, table_path(base, sc.SUBSCRIPTION_CHANGES))

@@ -1,6 +1,6 @@
 """Predictive scores trained with Spark ML on the report's own inputs.
 
-Both models are logistic regressions over one-hot encoded categories (and, for
+Both models are logistic regressions over hashed categories (and, for
 visitors, a few counts), fitted and applied by Spark ML's distributed estimators.
 """
 
@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from subfunnel.operators import enrich
 from subfunnel.operators.traffic import attributed_sessions
 from subfunnel.sources.tables import Inputs
 
+#: Features that all levels of the categories share, however many there are.
+LEVEL_FEATURES = 1 << 14
+
 CHURN_FEATURES = [
     "initial_plan", "channel", "sub_channel", "channel_detail", "geonetwork_country",
     "coupon_type_first_invoice", "subscription_platform", "subscription_started_on_trial",
@@ -28,14 +31,11 @@ CHURN_FEATURES = [
 
 
 def _categorical_pipeline(categories: list[str], numeric: list[str] = ()) -> Pipeline:
-    """Index and one-hot encode ``categories`` (NULL as its own level, unseen levels
-    kept), assemble with ``numeric`` and fit a logistic regression on ``label``."""
-    idx = [f"_{c}_i" for c in categories]
-    vec = [f"_{c}_v" for c in categories]
+    """Hash ``categories`` into a fixed number of features (NULL as its own level), assemble
+    with ``numeric`` and fit a logistic regression on ``label``."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=[f"_{c}_s" for c in categories], outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=vec + list(numeric), outputCol="_features"),
+        FeatureHasher(inputCols=[f"_{c}_s" for c in categories], outputCol="_levels", numFeatures=LEVEL_FEATURES),
+        VectorAssembler(inputCols=["_levels", *numeric], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 

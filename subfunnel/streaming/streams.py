@@ -7,15 +7,19 @@ checkpoint: no file is lost or read twice.
 
 Aggregating jobs keep their running aggregates in Spark's state store (no watermark,
 so late rows still count in their own day) and emit changed groups each micro-batch.
-The changes are appended under ``<state>/updates/_batch=<id>``; the current answer is,
-per group, the value from the latest batch. A batch that is re-run after a failure
-writes the same values again, so reading stays exact without deleting anything.
+The changes are appended as ``_batch=<id>`` to the updates since the last snapshot. Once
+a run has drained its source, it folds them and that snapshot into a new one, with the
+latest batch's values for each group, and then names it in a table of snapshots, by one
+row in one file. Readers use the snapshot named last, so they see whole runs only and read
+no more rows than there are groups. A run that stops anywhere before loses nothing: the
+next one goes on in the same updates, where a batch that is run again writes the same values.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ from subfunnel.sources.storage import shared_path
 from subfunnel.sources.tables import Inputs
 
 SID = "sessionid"
+SNAPSHOTS = "number long, path string"
 
 
 def file_stream(
@@ -42,7 +47,7 @@ def file_stream(
     pattern. A file counts however old its time stamp is.
     Each path is read once: a file that is overwritten under its name is not read again.
     """
-    reader = spark.readStream.schema(sc.INPUT_SCHEMAS[table]).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(sc.TABLE_SCHEMAS[table]).option("pathGlobFilter", glob)
     reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -81,11 +86,24 @@ def ingest_web_sessions(
     return spark.read.schema(sc.INPUT_SCHEMAS[sc.WEB_SESSIONS]).parquet(table_path)
 
 
+def last_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
+    """Number and path of the snapshot that readers use; 0 and None before the first."""
+    named = posixpath.join(state_dir, "snapshots")
+    spark.createDataFrame([], SNAPSHOTS).write.mode("ignore").parquet(named)
+    last = spark.read.schema(SNAPSHOTS).parquet(named).agg(F.max(F.struct("number", "path")).alias("last")).first().last
+    return (last.number, last.path) if last else (0, None)
+
+
+def updates_since(state_dir: str, number: int) -> str:
+    """Folder of the updates that snapshot ``number`` doesn't hold yet."""
+    return posixpath.join(state_dir, f"updates-{number}" if number else "updates")
+
+
 def run_updates(aggregated: DataFrame, state_dir: str) -> None:
     """Run a streaming aggregation in update mode until its source is drained,
-    appending each batch's changed groups under ``state_dir/updates``."""
-    updates = posixpath.join(state_dir, "updates")
-    # The answer is readable, and empty, before any batch has written.
+    appending each batch's changed groups to the updates since the last snapshot."""
+    updates = updates_since(state_dir, last_snapshot(aggregated.sparkSession, state_dir)[0])
+    # Updates are readable, and empty, before any batch has written.
     empty = aggregated.sparkSession.createDataFrame([], aggregated.schema)
     empty.write.mode("ignore").parquet(posixpath.join(updates, "_batch=-1"))
 
@@ -100,19 +118,34 @@ def run_updates(aggregated: DataFrame, state_dir: str) -> None:
     query.awaitTermination()
 
 
-def current_values(spark: SparkSession, state_dir: str, schema, keys: list[str], values: list[str]) -> DataFrame:
-    """Per group, the values from the latest batch that changed it (no rows before the
-    first batch has written)."""
-    updates = posixpath.join(state_dir, "updates")
-    read_schema = StructType(schema.fields + [StructField("_batch", LongType())])
-    rows = spark.read.schema(read_schema).option("basePath", updates).parquet(posixpath.join(updates, "_batch=*"))
-    latest = F.max(F.struct(F.col("_batch"), *[F.col(v) for v in values])).alias("_l")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
+def write_snapshot(spark: SparkSession, state_dir: str, schema: StructType, keys: list[str]) -> str:
+    """Folds the last snapshot and the updates since into a new one, and returns its path.
+    Readers don't use it until :func:`name_snapshot`."""
+    number, path = last_snapshot(spark, state_dir)
+    updates = updates_since(state_dir, number)
+    stored = StructType(schema.fields + [StructField("_batch", LongType())])
+    rows = spark.read.schema(stored).option("basePath", updates).parquet(posixpath.join(updates, "_batch=*"))
+    if path:
+        rows = rows.unionByName(spark.read.schema(stored).parquet(path))
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = F.max_by(F.struct(*values, "_batch"), "_batch").alias("_latest")
+    folded = posixpath.join(state_dir, f"snapshot-{number + 1}-{uuid.uuid4().hex}")
+    rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").write.parquet(folded)
+    return folded
+
+
+def name_snapshot(spark: SparkSession, state_dir: str, path: str) -> None:
+    """Lets readers use the snapshot at ``path`` from now on."""
+    row = [(last_snapshot(spark, state_dir)[0] + 1, path)]
+    spark.createDataFrame(row, SNAPSHOTS).coalesce(1).write.mode("append").parquet(posixpath.join(state_dir, "snapshots"))
 
 
 def _result(spark, aggregated: DataFrame, state_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    schema = aggregated.select(*keys, *values).schema
     run_updates(aggregated, state_dir)
-    return current_values(spark, state_dir, aggregated.select(*keys, *values).schema, keys, values)
+    path = write_snapshot(spark, state_dir, schema, keys)
+    name_snapshot(spark, state_dir, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def streaming_daily_traffic(
@@ -184,3 +217,17 @@ def streaming_first_coupon(
         enrich.SUB_KEY, F.col("_f.coupon").alias("dim_coupon_key"), F.col("_f.type").alias("coupon_type")
     )
     return _result(spark, firsts, state_dir, [enrich.SUB_KEY], ["dim_coupon_key", "coupon_type"])
+
+
+def streaming_current_subscriptions(
+    spark: SparkSession, source: str, state_dir: str | None = None, glob: str = "*.parquet", max_files: int | None = None,
+) -> DataFrame:
+    """The subscription records as last exported, kept current as exports of changed
+    records stream in. An older export that arrives late, or a repeated one, changes nothing;
+    of exports at one time the one with the larger ``change_key`` counts."""
+    state_dir = state_dir or default_state_dir(spark, "streaming_current_subscriptions", source, glob)
+    changes = file_stream(spark, source, sc.SUBSCRIPTION_CHANGES, glob, max_files)
+    columns = ["exported_at", *sc.RECORD_STATE]
+    latest = F.max_by(F.struct(*columns), F.struct("exported_at", "change_key")).alias("latest")
+    current = changes.groupBy(enrich.SUB_KEY).agg(latest).select(enrich.SUB_KEY, "latest.*")
+    return _result(spark, current, state_dir, [enrich.SUB_KEY], columns)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -126,3 +127,35 @@ def test_jobs_read_tables_stored_as_single_files(spark, sf0001):
         (jobs.streaming_first_coupon, jobs.first_coupon),
     ]:
         assert bag(spark_rows(streamed(spark, sf0001))) == bag(spark_rows(batch(spark, sf0001)))
+
+
+def test_current_subscriptions_equal_the_last_exports(spark, sf0001):
+    landing, drop = _drops(spark, sf0001, sc.SUBSCRIPTION_CHANGES, "exported_at", parts=3)
+    state = _state()
+    for i in range(3):
+        drop(i)
+        got = streams.streaming_current_subscriptions(
+            spark, landing, state_dir=state, glob="subscription_changes-*.parquet", max_files=1)
+    assert bag(spark_rows(got)) == bag(spark_rows(jobs.streaming_current_subscriptions(spark, sf0001)))
+    number, path = streams.last_snapshot(spark, state)
+    assert number == 3 and spark.read.parquet(path).count() == got.count()
+
+
+def test_a_stop_before_a_snapshot_is_named_loses_nothing(spark, sf0001, monkeypatch):
+    landing, drop = _drops(spark, sf0001, sc.SUBSCRIPTION_CHANGES, "exported_at", parts=3)
+    state = _state()
+    run = lambda: streams.streaming_current_subscriptions(
+        spark, landing, state_dir=state, glob="subscription_changes-*.parquet")
+    drop(0)
+    before = bag(spark_rows(run()))
+    first = streams.last_snapshot(spark, state)
+    drop(1)
+    for step in ["name_snapshot", "write_snapshot"]:  # the stream has committed its batch by then
+        with monkeypatch.context() as patched:
+            patched.setattr(streams, step, lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+            with pytest.raises(KeyboardInterrupt):
+                run()
+        assert streams.last_snapshot(spark, state) == first
+        assert bag(spark_rows(spark.read.parquet(first[1]).drop("_batch"))) == before
+        drop(2) if step == "name_snapshot" else None
+    assert bag(spark_rows(run())) == bag(spark_rows(jobs.streaming_current_subscriptions(spark, sf0001)))
