@@ -48,8 +48,9 @@ def sample_texts(rows: DataFrame, most: int, group: str | None = None) -> DataFr
     draw = F.xxhash64("text", F.lit(11))
     known = rows.select(*by, "text").dropna()
     sizes = known.groupBy(*by).agg(F.approx_count_distinct("text", 0.02).alias("n_texts"))
+    drawn = known.withColumn("draw", draw)
     # One row for each group, for whose values a model holds far more on the driver.
-    drawn = known.withColumn("draw", draw).join(F.broadcast(sizes), by or None, "inner" if by else "cross")
+    drawn = drawn.join(F.broadcast(sizes), by) if by else drawn.withColumn("n_texts", sizes.scalar())
     drawn = drawn.where(F.pmod("draw", F.lit(1 << 30)) * F.col("n_texts") < most * (1 << 30))
     return drawn.groupBy(*by, "draw").agg(F.first("text").alias("text"))
 
