@@ -85,11 +85,15 @@ class Words:
         """Index of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.count)
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of every run of n consecutive words within one text."""
+    def starts(self, n: int) -> np.ndarray:
+        """First word of every run of n consecutive words within one text."""
         at = np.arange(max(0, len(self.hash) - n + 1))
         last_start = np.repeat(self.first[1:] - n, self.count)
-        at = at[at <= last_start[: len(at)]]
+        return at[at <= last_start[: len(at)]]
+
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every run of n consecutive words within one text."""
+        at = self.starts(n)
         return at, ranges_hash(self.hash, at, at + n)
 
     def sequences(self) -> np.ndarray:
