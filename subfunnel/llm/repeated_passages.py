@@ -38,6 +38,8 @@ _ANCHOR_WORDS = 8
 _BESIDE = WINDOW_WORDS - _ANCHOR_WORDS
 #: Blocks handed over at once, so that a very long text needs little memory.
 _BLOCKS = 1 << 14
+#: Blocks with the same anchor that one task compares with their reference, about.
+_SHARE = 10_000
 
 
 def _digest(text: bytes) -> str:
@@ -146,14 +148,27 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield batch, found
 
 
+def _listed_values(text: np.ndarray, values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """What each value stands for in its text's list of (value, meaning); 0 if absent."""
+    listed, meaning = (field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
+    key = _in_text(_owners(lists), listed.view(np.uint64))
+    order = np.argsort(key)
+    key, meaning = np.append(key[order], np.uint64(0)), np.append(meaning[order], 0)
+    mine = _in_text(text, values)
+    place = np.searchsorted(key[:-1], mine)
+    return np.where(key[place] == mine, meaning[place], 0)
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks whose anchor also has other blocks. ``around`` has the hashes of the
     words on both sides of the anchor, 0 beyond the block. A window is named by the number
-    of its words before the anchor, from ``least`` to ``most``."""
+    of its words before the anchor, from ``least`` to ``most``. Frequent anchors are dealt
+    into several parts."""
     beside = np.r_[-_BESIDE:0, _ANCHOR_WORDS:WINDOW_WORDS]
     for batch, found in _wanted(batches):
         every = _blocks(found)
-        every = every.where(_listed(every, batch.column("partly")))
+        parts = _listed_values(every.text, every.anchor, batch.column("partly"))
+        every, parts = every.where(parts > 0), parts[parts > 0]
         contents = batch.column("content").to_numpy()
         for k in range(0, len(every.start), _BLOCKS):
             blocks = every.where(slice(k, k + _BLOCKS))
@@ -162,10 +177,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             inside = (word >= blocks.start[:, None]) & (word < end[:, None])
             around = np.where(inside, found.hash[np.where(inside, word, 0)], np.uint64(0))
             most = blocks.place - blocks.start
+            part = contents[blocks.text] % parts[k : k + _BLOCKS]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(blocks.anchor.view(np.int64)), pa.array(blocks.content.view(np.int64)), pa.array(contents[blocks.text]),
-                 pa.array((most - blocks.size + 1).astype(np.int32)), pa.array(most.astype(np.int32)), _lists(around.view(np.int64))],
-                ["anchor", "block", "content", "least", "most", "around"])
+                 pa.array((most - blocks.size + 1).astype(np.int32)), pa.array(most.astype(np.int32)), _lists(around.view(np.int64)), pa.array(part)],
+                ["anchor", "block", "content", "least", "most", "around", "part"])
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
@@ -204,9 +220,10 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated_parts(surroundings: DataFrame) -> DataFrame:
     """``content`` and ``parts``: for each text, its blocks that are repeated in part and
     the windows (bits) that are."""
-    reference = surroundings.groupBy("anchor").agg(F.min(F.struct("block", "around")).alias("of")).select(
-        "anchor", F.col("of.block").alias("reference"), F.col("of.around").alias("reference_around"))
-    factors = cut_lineage(surroundings.join(reference, "anchor").mapInArrow(
+    reference = surroundings.groupBy("anchor").agg(F.min(F.struct("block", "around")).alias("of"), F.max("part").alias("last")).select(
+        "anchor", F.col("of.block").alias("reference"), F.col("of.around").alias("reference_around"),
+        F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("part"))
+    factors = cut_lineage(surroundings.join(reference, ["anchor", "part"]).mapInArrow(
         _factors, "anchor long, block long, content long, is_reference boolean, bits long, others array<struct<window:long,bits:long>>"))
 
     # What others share with the reference is repeated there as well; all of it, if the
@@ -222,23 +239,12 @@ def _repeated_parts(surroundings: DataFrame) -> DataFrame:
     return parts.groupBy("content").agg(F.collect_list(F.struct("block", "bits")).alias("parts"))
 
 
-def _repeated_windows(blocks: Blocks, parts: pa.ListArray) -> np.ndarray:
-    """Windows (bits) of each block that its text's list has as repeated."""
-    listed = parts.flatten()
-    key = _in_text(_owners(parts), listed.field("block").to_numpy().view(np.uint64))
-    order = np.argsort(key)
-    key, bits = np.append(key[order], np.uint64(0)), np.append(listed.field("bits").to_numpy()[order], 0)
-    mine = _in_text(blocks.text, blocks.content)
-    place = np.searchsorted(key[:-1], mine)
-    return np.where(key[place] == mine, bits[place], 0)
-
-
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of repeated words of each text, and the digest of the others."""
     for batch, found in _wanted(batches):
         at = found.starts(WINDOW_WORDS)
         blocks = _blocks(found)
-        bits = np.where(_listed(blocks, batch.column("wholly")), -1, _repeated_windows(blocks, batch.column("parts")))
+        bits = np.where(_listed(blocks, batch.column("wholly")), -1, _listed_values(blocks.text, blocks.content, batch.column("parts")))
         repeated = (np.repeat(bits, blocks.size) >> (np.repeat(blocks.place, blocks.size) - at)) & 1 == 1
         change = np.bincount(at[repeated], minlength=len(found.hash) + 1)
         change = change - np.bincount(at[repeated] + WINDOW_WORDS, minlength=len(found.hash) + 1)
@@ -272,14 +278,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     blocks = docs.select("text").mapInArrow(_index, "anchor long, block long, content long, places long")
     index = blocks.groupBy("anchor").agg(
         F.sum("places").alias("everywhere"), (F.min("block") == F.max("block")).alias("equal")).where("everywhere > 1")
+    share = F.ceil(F.col("everywhere") / _SHARE)
     found = blocks.join(index, "anchor").groupBy("content").agg(
         F.collect_set(F.when(F.col("equal"), F.col("anchor"))).alias("wholly"),
-        F.collect_set(F.when(~F.col("equal"), F.col("anchor"))).alias("partly"))
+        F.collect_set(F.when(~F.col("equal"), F.struct("anchor", share.alias("parts")))).alias("partly"))
     found = cut_lineage(found.join(texts, "content"))
 
     partly = stored.join(found.where(F.size("partly") > 0), "mark").select("text", "content", "partly")
     repeated = _repeated_parts(cut_lineage(partly.mapInArrow(
-        _surroundings, "anchor long, block long, content long, least int, most int, around array<long>")))
+        _surroundings, "anchor long, block long, content long, least int, most int, around array<long>, part long")))
 
     # All words of a text with an exact copy are repeated.
     single = found.where("copies = 1").select("content", "mark", "wholly").join(repeated, "content", "left")
