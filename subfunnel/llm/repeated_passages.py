@@ -6,7 +6,7 @@ Texts are parsed into factors of reference blocks, a relative Lempel-Ziv parse:
    sliding 35-word window (the anchor) changes place, so equal passages are cut at equal
    places. Blocks are indexed by their anchor. Where all blocks with an anchor are equal,
    each is one factor and is repeated as a whole.
-2. Where they differ, one of them is the reference block. Every other block is matched
+2. Where they differ, the most frequent one is the reference block. Every other block is matched
    with it from the anchor outwards, as far as the words agree. This longest factor is
    repeated, in the block and in the reference, if it has 35 words or more.
 3. Windows that cross a factor's boundary aren't in the reference. They are counted over
@@ -190,7 +190,8 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
 
 def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The longest factor that each block shares with its reference block, as the set of
-    windows (bits) that lie in it, and hashes of the block's other windows."""
+    windows (bits) that lie in it, and hashes of the block's other windows. A reference
+    block is repeated as a whole if it stands at several places."""
     before = np.arange(_BESIDE + 1)
     for batch in batches:
         n = batch.num_rows
@@ -212,7 +213,7 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others = pa.StructArray.from_arrays([pa.array(window.view(np.int64)), pa.array(1 << crossing)], ["window", "bits"])
         yield pa.RecordBatch.from_arrays(
             [batch.column("anchor"), batch.column("block"), batch.column("content"), pa.array(is_reference),
-             pa.array((factor << before).sum(axis=1)),
+             pa.array(np.where(is_reference & (batch.column("places").to_numpy() > 1), -1, (factor << before).sum(axis=1))),
              pa.ListArray.from_arrays(np.searchsorted(row, np.arange(n + 1)).astype(np.int32), others)],
             ["anchor", "block", "content", "is_reference", "bits", "others"])
 
@@ -220,17 +221,18 @@ def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated_parts(surroundings: DataFrame) -> DataFrame:
     """``content`` and ``parts``: for each text, its blocks that are repeated in part and
     the windows (bits) that are."""
-    reference = surroundings.groupBy("anchor").agg(F.min(F.struct("block", "around")).alias("of"), F.max("part").alias("last")).select(
-        "anchor", F.col("of.block").alias("reference"), F.col("of.around").alias("reference_around"),
+    different = surroundings.groupBy("anchor", "block").agg(
+        F.count("*").alias("places"), F.first("around").alias("around"), F.max("part").alias("last"))
+    reference = different.groupBy("anchor").agg(
+        F.max(F.struct("places", "block", "around")).alias("of"), F.max("last").alias("last")).select(
+        "anchor", "of.places", F.col("of.block").alias("reference"), F.col("of.around").alias("reference_around"),
         F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("part"))
     factors = cut_lineage(surroundings.join(reference, ["anchor", "part"]).mapInArrow(
         _factors, "anchor long, block long, content long, is_reference boolean, bits long, others array<struct<window:long,bits:long>>"))
 
-    # What others share with the reference is repeated there as well; all of it, if the
-    # reference block itself stands at two places.
-    shared = factors.groupBy("anchor").agg(
-        F.when(F.count_if("is_reference") > 1, F.lit(-1).cast("long")).otherwise(F.bit_or("bits")).alias("bits"))
-    in_reference = factors.where("is_reference").drop("bits").join(shared, "anchor")
+    # What others share with a reference block is repeated there as well.
+    shared = factors.where("not is_reference").groupBy("anchor").agg(F.bit_or("bits").alias("bits"))
+    in_reference = factors.where("is_reference and bits = 0").drop("bits").join(shared, "anchor")
     crossing = factors.select("content", "block", F.inline("others"))
     twice = crossing.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
     found = [df.select("content", "block", "bits").where("bits != 0")
