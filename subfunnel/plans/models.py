@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from subfunnel.config import ReportConfig
 from subfunnel.operators import enrich
 from subfunnel.operators.traffic import attributed_sessions
+from subfunnel.sources.storage import stored
 from subfunnel.sources.tables import Inputs
 
 #: Features that all levels of the categories share, however many there are.
@@ -76,54 +77,74 @@ VISITOR_CATEGORIES = ["first_channel", "first_country"]
 VISITOR_COUNTS = ["sessions", "active_days", "pageviews", "attributed_share"]
 
 
-def visitor_features(inputs: Inputs, cfg: ReportConfig, before: dt.date) -> DataFrame:
-    """Per visitor, from its sessions before ``before``: session rows, active days,
-    total pageviews, share of sessions with a channel, and the channel and country of
-    its first session."""
-    s = inputs.web_sessions.where(
-        F.col("fullvisitorid").isNotNull() & (F.to_date("date_aest") < F.lit(before))
-    )
+def visitor_histories(inputs: Inputs, earlier: dt.date, later: dt.date) -> DataFrame:
+    """Per visitor, its history before ``earlier`` and before ``later``: session rows, days,
+    pageviews and sessions with a channel (``earlier_rows``, ``later_rows`` ...). Both start
+    with the same session, whose ``at``, channel and country are in ``first``. ``joined``
+    and ``joins`` tell whether one of all its sessions led to a signup before ``earlier``,
+    and from then to ``later``.
+
+    One pass finds all of these, as sessions are by far the largest input."""
+    signup_day = F.to_date("signup_date")
+    signups = inputs.user_signups.where(signup_day < F.lit(later)).groupBy("sessionid").agg(
+        F.max(signup_day < F.lit(earlier)).alias("joined"), F.max(signup_day >= F.lit(earlier)).alias("joins"))
     channel = inputs.session_channel.groupBy("sessionid").agg(F.min("channel").alias("channel"))
-    s = s.join(channel, "sessionid", "left")
-    first = F.min(F.struct("date_aest", "sessionid", "channel", "geonetwork_country"))
-    counts = s.groupBy("fullvisitorid").agg(
-        F.count(F.lit(1)).alias("sessions_n"),
-        F.count_distinct(F.to_date("date_aest")).alias("_days"),
-        F.coalesce(F.sum("pageviews"), F.lit(0)).alias("_pages"),
-        F.avg(F.col("channel").isNotNull().cast("double")).alias("attributed_share"),
-        first.alias("_first"),
-    )
+    sessions = inputs.web_sessions.where(F.col("fullvisitorid").isNotNull()).select(
+        "sessionid", "fullvisitorid", "date_aest", "geonetwork_country", "pageviews")
+    s = sessions.join(channel, "sessionid", "left").join(signups, "sessionid", "left").withColumn("day", F.to_date("date_aest"))
+
+    counts = []
+    for name, end in (("earlier", earlier), ("later", later)):
+        before = F.col("day") < F.lit(end)
+        counts += [
+            F.count_if(before).alias(f"{name}_rows"),
+            F.sum(F.when(before, F.col("pageviews"))).alias(f"{name}_pages"),
+            F.count_if(before & F.col("channel").isNotNull()).alias(f"{name}_attributed"),
+        ]
+    before = F.col("day") < F.lit(later)
+    first = F.struct(F.col("date_aest").alias("at"), "sessionid", "channel", F.col("geonetwork_country").alias("country"))
+    # A visitor has few distinct days, however many its sessions are.
+    visitors = s.groupBy("fullvisitorid").agg(
+        *counts, F.collect_set(F.when(before, F.col("day"))).alias("days"), F.min(F.when(before, first)).alias("first"),
+        F.coalesce(F.max("joined"), F.lit(False)).alias("joined"), F.coalesce(F.max("joins"), F.lit(False)).alias("joins"),
+    ).where("later_rows > 0")
+    return visitors.select(
+        *[c for c in visitors.columns if c not in ("days", "first")], F.col("first").dropFields("sessionid").alias("first"),
+        F.size(F.filter("days", lambda d: d < F.lit(earlier))).alias("earlier_days"), F.size("days").alias("later_days"))
+
+
+def visitor_features(histories: DataFrame, name: str) -> DataFrame:
+    """The model's features from the ``name`` history of each visitor that has one, with
+    the other columns of ``histories``."""
     # Counts enter on a log scale, so a crawler's extreme history does not dominate.
-    return counts.select(
-        "fullvisitorid", "sessions_n",
-        F.log1p("sessions_n").alias("sessions"), F.log1p("_days").alias("active_days"),
-        F.log1p("_pages").alias("pageviews"), "attributed_share",
-        F.col("_first.channel").alias("first_channel"), F.col("_first.geonetwork_country").alias("first_country"),
+    rows = F.col(f"{name}_rows")
+    features = histories.where(rows > 0).select(
+        "fullvisitorid", "joined", "joins", rows.alias("sessions_n"),
+        F.log1p(rows).alias("sessions"), F.log1p(f"{name}_days").alias("active_days"),
+        F.log1p(F.coalesce(f"{name}_pages", F.lit(0))).alias("pageviews"),
+        (F.col(f"{name}_attributed") / rows).alias("attributed_share"),
+        F.col("first.channel").alias("first_channel"), F.col("first.country").alias("first_country"),
     )
+    return _as_levels(features, VISITOR_CATEGORIES)
 
 
-def visitor_signups(inputs: Inputs, lo: dt.date | None, hi: dt.date) -> DataFrame:
-    """Visitors with a signup in [lo, hi) through one of their sessions."""
-    signups = inputs.user_signups.where(F.to_date("signup_date") < F.lit(hi))
-    if lo is not None:
-        signups = signups.where(F.to_date("signup_date") >= F.lit(lo))
-    visitors = inputs.web_sessions.select("sessionid", "fullvisitorid").where(F.col("fullvisitorid").isNotNull())
-    return signups.select("sessionid").join(visitors, "sessionid").select("fullvisitorid").distinct()
+def _labelled(histories: DataFrame) -> DataFrame:
+    return visitor_features(histories, "earlier").withColumn("label", F.col("joins").cast("double"))
 
 
 def signup_training_set(inputs: Inputs, cfg: ReportConfig, history_end: dt.date, horizon_days: int) -> DataFrame:
     """Visitors' history before ``history_end`` with ``label`` = signed up within the
     following ``horizon_days``."""
-    history = visitor_features(inputs, cfg, history_end)
-    later = visitor_signups(inputs, history_end, history_end + dt.timedelta(days=horizon_days))
-    labelled = history.join(later.withColumn("label", F.lit(1.0)), "fullvisitorid", "left").fillna(0.0, ["label"])
-    return _as_levels(labelled, VISITOR_CATEGORIES)
+    return _labelled(visitor_histories(inputs, history_end, history_end + dt.timedelta(days=horizon_days)))
+
+
+def _signup_pipeline() -> Pipeline:
+    return _categorical_pipeline(VISITOR_CATEGORIES, VISITOR_COUNTS)
 
 
 def fit_signup_model(inputs: Inputs, cfg: ReportConfig, history_end: dt.date, horizon_days: int):
     """A fitted pipeline scoring a visitor's history for a signup within the horizon."""
-    train = signup_training_set(inputs, cfg, history_end, horizon_days)
-    return _categorical_pipeline(VISITOR_CATEGORIES, VISITOR_COUNTS).fit(train)
+    return _signup_pipeline().fit(stored(signup_training_set(inputs, cfg, history_end, horizon_days), "visitor-histories"))
 
 
 def signup_propensity(inputs: Inputs, cfg: ReportConfig = ReportConfig(), horizon_days: int = 180) -> DataFrame:
@@ -134,12 +155,9 @@ def signup_propensity(inputs: Inputs, cfg: ReportConfig = ReportConfig(), horizo
     following ``horizon`` days, then scores every visitor's history up to ``T``.
     Output: fullvisitorid, sessions (rows before T), signed_up (a signup before T) and
     propensity."""
-    model = fit_signup_model(inputs, cfg, cfg.as_of - dt.timedelta(days=horizon_days), horizon_days)
-    now = _as_levels(visitor_features(inputs, cfg, cfg.as_of), VISITOR_CATEGORIES)
-    signed = visitor_signups(inputs, None, cfg.as_of).withColumn("signed_up", F.lit(True))
-    scored = model.transform(now).join(signed, "fullvisitorid", "left")
-    return scored.select(
-        "fullvisitorid", F.col("sessions_n").alias("sessions"),
-        F.coalesce("signed_up", F.lit(False)).alias("signed_up"),
+    histories = stored(visitor_histories(inputs, cfg.as_of - dt.timedelta(days=horizon_days), cfg.as_of), "visitor-histories")
+    model = _signup_pipeline().fit(_labelled(histories))
+    return model.transform(visitor_features(histories, "later")).select(
+        "fullvisitorid", F.col("sessions_n").alias("sessions"), (F.col("joined") | F.col("joins")).alias("signed_up"),
         positive_probability().cast("double").alias("propensity"),
     )

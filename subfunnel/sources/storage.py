@@ -53,3 +53,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_path(df.sparkSession, "lineage"))
     return df.checkpoint()
+
+
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """``df``, computed once and kept as Parquet in a new folder under the shared checkpoint
+    folder. Takes far less room than :func:`cut_lineage` for a large table that is read
+    several times, as a model's training does."""
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from subfunnel import jobs
+from builders import frames, ts
+from subfunnel import jobs, schema as sc
 from subfunnel.config import ReportConfig
 from subfunnel.operators import enrich, traffic as T
 from subfunnel.plans import models
@@ -101,3 +103,41 @@ def test_signup_propensity_output(spark, sf001):
     assert out.columns == ["fullvisitorid", "sessions", "signed_up", "propensity"]
     assert out.where((F.col("propensity") < 0) | (F.col("propensity") > 1)).count() == 0
     assert out.count() == out.select("fullvisitorid").distinct().count()
+
+
+def test_signup_propensity_reads_each_session_once(spark, sf0001):
+    inputs = load_inputs(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(visit):
+        read.add(1)
+        return True
+
+    counted = dataclasses.replace(inputs, web_sessions=inputs.web_sessions.where(seen("visitid")))
+    models.signup_propensity(counted).collect()
+    assert 0 < read.value <= inputs.web_sessions.count()
+
+
+def test_visitor_histories_up_to_two_days(spark):
+    session = lambda sid, visitor, at, pages: dict(
+        sessionid=sid, fullvisitorid=visitor, visitid=1, date_aest=ts(at), date=1, pageviews=pages, geonetwork_country=sid)
+    inputs = frames(spark, **{
+        sc.WEB_SESSIONS: [
+            session("a", "v", "2022-01-01 10:00", 2), session("b", "v", "2022-01-01 11:00", None),
+            session("c", "v", "2022-02-01 00:00", 5), session("d", "v", "2022-03-01 00:00", 7),
+            session("e", "late", "2022-03-01 00:00", 1), session("f", "new", "2022-02-02 00:00", 1)],
+        sc.SESSION_CHANNEL: [dict(sessionid="a", channel="Email"), dict(sessionid="a", channel="Ads"), dict(sessionid="c", channel="Ads")],
+        # Through a session after the histories' end, and one too late to count.
+        sc.USER_SIGNUPS: [
+            dict(dim_user_key=1, sessionid="d", signup_date=ts("2022-02-01 00:00")),
+            dict(dim_user_key=2, sessionid="f", signup_date=ts("2022-03-01 00:00"))],
+    })
+    histories = models.visitor_histories(inputs, ts("2022-02-01").date(), ts("2022-03-01").date())
+    got = {r.fullvisitorid: r.asDict(recursive=True) for r in histories.collect()}
+    assert set(got) == {"v", "new"}
+    assert got["v"] == dict(
+        fullvisitorid="v", earlier_rows=2, earlier_pages=2, earlier_attributed=1, earlier_days=1,
+        later_rows=3, later_pages=7, later_attributed=2, later_days=2, joined=False, joins=True,
+        first=dict(at=ts("2022-01-01 10:00"), channel="Ads", country="a"))
+    assert (got["new"]["earlier_rows"], got["new"]["later_rows"], got["new"]["joins"]) == (0, 1, False)
