@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subfunnel.config import ReportConfig
@@ -32,23 +32,43 @@ def first_signups(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
         in_ts_window(F.col("signup_date"), cfg.current_start, cfg.as_of))
 
 
-def touches(inputs: Inputs, lo: dt.date, hi: dt.date) -> DataFrame:
-    """(owner, channel, at, n): distinct sessions of an owner and channel that start at one
-    moment, from ``lo`` up to before ``hi``. ``owner`` lists the session's visitors."""
-    sessions = inputs.web_sessions.where(in_ts_window(F.col("date_aest"), lo, hi) & F.col("fullvisitorid").isNotNull())
-    owned = sessions.groupBy(SID, F.col("date_aest").alias("at")).agg(F.sort_array(F.collect_set("fullvisitorid")).alias("owner"))
-    channels = inputs.session_channel.select(SID, "channel").distinct()
-    return owned.join(channels, SID, "left").groupBy(*TRACK, "at").agg(F.count("*").alias("n"))
+def _period(at: str, lookback: dt.timedelta) -> Column:
+    """Number of the period of about the look-back time's length that holds a moment."""
+    return F.floor(F.unix_date(F.to_date(at)) / F.lit(max(1, lookback.days)))
 
 
-def _lookups(signups: DataFrame, sessions: DataFrame, tracks: DataFrame, lookback: dt.timedelta) -> DataFrame:
-    """(dim_user_key, opens, closes, owner, channel): each signup with every track that its
-    visitors have, and the two ends of its look-back time."""
+def _people(signups: DataFrame, sessions: DataFrame, lookback: dt.timedelta) -> DataFrame:
+    """(dim_user_key, opens, closes, fullvisitorid, period): each signup with its visitors,
+    the two ends of its look-back time and the periods that this touches."""
     visitors = sessions.where(F.col("fullvisitorid").isNotNull()).select(SID, "fullvisitorid")
     people = signups.join(visitors, SID).select(
         "dim_user_key", (F.col("signup_date") - F.lit(lookback)).alias("opens"), F.col("signup_date").alias("closes"), "fullvisitorid")
-    member = tracks.select(*TRACK, F.explode("owner").alias("fullvisitorid"))
-    return people.distinct().join(member, "fullvisitorid").drop("fullvisitorid").distinct()
+    periods = F.sequence(_period("opens", lookback), _period("closes", lookback))
+    return people.distinct().withColumn("period", F.explode(periods))
+
+
+def touches(inputs: Inputs, people: DataFrame, lo: dt.date, hi: dt.date, lookback: dt.timedelta) -> DataFrame:
+    """(owner, channel, at, n): distinct sessions of an owner and channel that start at one
+    moment, from ``lo`` up to before ``hi``. ``owner`` lists the session's visitors. Sessions
+    in periods where their visitor has no signup to look back from are left out, which are
+    most."""
+    near = ["fullvisitorid", "period"]
+    sessions = inputs.web_sessions.where(in_ts_window(F.col("date_aest"), lo, hi) & F.col("fullvisitorid").isNotNull()).select(
+        SID, F.col("date_aest").alias("at"), "fullvisitorid", _period("date_aest", lookback).alias("period"))
+    owned = sessions.join(people.select(*near).distinct(), near, "left_semi").groupBy(SID, "at").agg(
+        F.sort_array(F.collect_set("fullvisitorid")).alias("owner"))
+    # In a struct, as a set of plain values would lose a NULL channel.
+    channels = inputs.session_channel.groupBy(SID).agg(F.collect_set(F.struct("channel")).alias("channels"))
+    return owned.join(channels, SID, "left").select("owner", F.explode_outer("channels.channel").alias("channel"), "at").groupBy(
+        *TRACK, "at").agg(F.count("*").alias("n"))
+
+
+def _lookups(people: DataFrame, touched: DataFrame, lookback: dt.timedelta) -> DataFrame:
+    """(dim_user_key, opens, closes, owner, channel): each signup with every track that its
+    visitors have in the periods of its look-back time."""
+    tracks = touched.select(*TRACK, _period("at", lookback).alias("period")).distinct()
+    member = tracks.withColumn("fullvisitorid", F.explode("owner"))
+    return people.join(member, ["fullvisitorid", "period"]).select("dim_user_key", "opens", "closes", *TRACK).distinct()
 
 
 def _counts_until(touched: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -101,8 +121,9 @@ def signup_touch_attribution(
     to the NULL channel, as are sessions without attribution.
     """
     signups = first_signups(inputs, cfg)
-    touched = touches(inputs, cfg.current_start - lookback - dt.timedelta(days=1), cfg.as_of)
-    lookups = _lookups(signups, inputs.web_sessions, touched.select(*TRACK).distinct(), lookback)
+    people = _people(signups, inputs.web_sessions, lookback)
+    touched = touches(inputs, people, cfg.current_start - lookback - dt.timedelta(days=1), cfg.as_of, lookback)
+    lookups = _lookups(people, touched, lookback)
     found = _counts_until(touched, lookups)
 
     # Per user and channel, and then shares of the user's credit.

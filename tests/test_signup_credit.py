@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
 
 from builders import frames, ts
 from subfunnel import schema as sc
+from subfunnel.config import ReportConfig
 from subfunnel.plans import attribution
 
 
@@ -70,3 +72,21 @@ def test_a_visitor_with_many_signups(spark):
             want[f"c{j % 3}"] += 1 / len(touches)
     got = {r.channel: r.all_touches for r in attribution.signup_touch_attribution(inputs).collect()}
     assert got == pytest.approx(dict(want))
+
+
+def test_only_sessions_near_a_visitors_signup_are_counted(spark):
+    inputs = frames(spark, **{
+        sc.WEB_SESSIONS: [
+            _session("signup", "v", "2022-03-10 10:00"), _session("month", "v", "2022-02-08 10:00"), _session("year", "v", "2021-03-10 10:00"),
+            _session("other", "w", "2022-03-10 10:00"), *[_session(f"d{i}", "v", f"2022-02-{i} 10:00") for i in range(10, 29)]],
+        sc.SESSION_CHANNEL: [dict(sessionid="month", channel="Email"), dict(sessionid="signup", channel=None), dict(sessionid="signup", channel="Ads")],
+        sc.USER_SIGNUPS: [dict(dim_user_key=1, sessionid="signup", signup_date=ts("2022-03-10 10:00"))],
+    })
+    cfg, lookback = ReportConfig(), dt.timedelta(days=30)
+    people = attribution._people(attribution.first_signups(inputs, cfg), inputs.web_sessions, lookback)
+    found = attribution.touches(inputs, people, cfg.current_start, cfg.as_of, lookback).collect()
+    assert {tuple(r.owner) for r in found} == {("v",)}
+    assert sum(r.n for r in found) == 22 and min(r["at"] for r in found) == ts("2022-02-08 10:00")
+    assert _credits(inputs) == {
+        ("2022-03", "Email"): (1, 0, round(1 / 22, 6)), ("2022-03", "Ads"): (0, 0.5, round(1 / 22, 6)),
+        ("2022-03", None): (0, 0.5, round(20 / 22, 6))}
