@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subfunnel.llm import words
-from subfunnel.llm.blocks import map_groups, pair_blocks, plain
+from subfunnel.llm.blocks import map_groups, pair_blocks
 from subfunnel.llm.frames import corpus_table, free_name, with_row_mark
 from subfunnel.operators.components import connected_components
 from subfunnel.sources.storage import cut_lineage
@@ -107,6 +107,7 @@ def _compare(sets: list[np.ndarray], side: np.ndarray) -> Iterator[tuple[int, in
     sizes = np.array([len(s) for s in sets])
     values = np.concatenate(sets)
     _, shingle, holders = np.unique(values, return_inverse=True, return_counts=True)
+    del values
     owner = np.repeat(np.arange(len(sets)), sizes)
     starts = np.cumsum(sizes) - sizes
     rarity = np.lexsort((shingle, holders[shingle], owner))
@@ -153,15 +154,19 @@ def _compare(sets: list[np.ndarray], side: np.ndarray) -> Iterator[tuple[int, in
 
 
 def _link_block(block: pa.Table) -> pa.Table:
-    found = words.split(plain(block.column("text")), lower=True)
-    hashes, bounds = shingle_sets(found)
-    # Rows may repeat an id, so some texts are not those that were asked for.
-    content = found.sequences().view(np.int64)
-    wanted = np.flatnonzero(content == block.column("content").to_numpy())
-    wanted = wanted[np.unique(content[wanted], return_index=True)[1]]
-    sets = [hashes[bounds[i] : bounds[i + 1]] for i in wanted]
-    links = list(_compare(sets, block.column("block").to_numpy()[wanted])) if sets else []
-    links = content[wanted][np.array(links, np.int64).reshape(-1, 2)]
+    sets: dict[int, tuple[np.ndarray, int]] = {}
+    # Few texts at a time, as their words take far more memory than the sets that stay.
+    for part in words.chunks(iter(block.select(["text", "content", "block"]).to_batches()), 0):
+        found = words.split(part.column(0), lower=True)
+        hashes, bounds = shingle_sets(found)
+        # Rows may repeat an id, so some texts are not those that were asked for.
+        content = found.sequences().view(np.int64)
+        for i in np.flatnonzero(content == part.column(1).to_numpy()).tolist():
+            sets.setdefault(int(content[i]), (hashes[bounds[i] : bounds[i + 1]], part.column(2)[i].as_py()))
+    content = np.array(sorted(sets), np.int64)
+    chosen = [sets[c] for c in content.tolist()]
+    links = list(_compare([s for s, _ in chosen], np.array([side for _, side in chosen]))) if chosen else []
+    links = content[np.array(links, np.int64).reshape(-1, 2)]
     return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
 

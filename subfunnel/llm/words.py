@@ -33,7 +33,9 @@ def _power(base: int, n: int) -> np.ndarray:
     if have is None or len(have) < n:
         steps = np.full(max(n, 1 << 16), np.uint64(base))
         steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
+        have = np.multiply.accumulate(steps)
+        if len(have) <= 2 * CHUNK_BYTES:  # those for a single long text aren't kept
+            _powers[base] = have
     return have[:n]
 
 
