@@ -131,11 +131,21 @@ class Known:
         return self._sizes[at], words.gather(self._flat, self._starts[at], self._sizes[at])
 
 
+class Learned:
+    """What texts have taught so far: the ids of words, those of units of one or more words,
+    and the bytes of runs of tokens."""
+
+    def __init__(self):
+        self.words, self.units, self.runs = Known(np.int32), Known(np.int32), Known(np.uint8)
+
+
 class Coder:
-    """Encodes and decodes many texts at once with one vocabulary."""
+    """Encodes and decodes many texts at once with one vocabulary. Adds to ``learned``, which
+    may outlive the coder."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, learned: Learned | None = None):
         self.vocabulary = vocabulary
+        self._learned = learned or Learned()
         tokens = vocabulary.tokens
         left, right, merged = vocabulary.merges.T
         sizes = np.array([len(t) for t in tokens], np.int32)
@@ -151,7 +161,6 @@ class Coder:
         self._whole = {t: [i] for i, t in enumerate(tokens) if t}
         self._opens_word = np.array([t[:1] in (b" ", b"\n") for t in tokens])
         self._split = regex.compile(SPLIT)
-        self._words, self._units, self._runs = Known(np.int32), Known(np.int32), Known(np.uint8)
 
     def _load(self, name: str, columns: dict) -> None:
         rows = pa.table(columns)
@@ -202,11 +211,11 @@ class Coder:
         direct = [self._whole.get(w) or (self._contract_long(w) if len(w) > LONG_WORD else None) for w in found]
         ready = np.array([d is not None for d in direct], bool)
         ids = [d for d in direct if d is not None]
-        self._words.learn(keys[ready], np.array([len(i) for i in ids], np.int64), np.array([x for i in ids for x in i], np.int32))
+        self._learned.words.learn(keys[ready], np.array([len(i) for i in ids], np.int64), np.array([x for i in ids for x in i], np.int32))
         todo = np.flatnonzero(~ready)
         for at in range(0, len(todo), _WORDS_PER_QUERY):
             some = todo[at : at + _WORDS_PER_QUERY]
-            self._words.learn(keys[some], *self._contract([found[i] for i in some]))
+            self._learned.words.learn(keys[some], *self._contract([found[i] for i in some]))
 
     def _learn_units(self, keys: np.ndarray, units: list[str]) -> None:
         pieces = [self._split.findall(u) for u in units]
@@ -215,17 +224,17 @@ class Coder:
         data = np.frombuffer(b"".join(found), np.uint8)
         word_keys = words.bytes_hash(data, np.append(0, ends[:-1]), ends)
         distinct, first = np.unique(word_keys, return_index=True)
-        new = self._words.missing(distinct)
+        new = self._learned.words.missing(distinct)
         self._learn_words(distinct[new], [found[i] for i in first[new]])
-        sizes, ids = self._words.read(word_keys)
+        sizes, ids = self._learned.words.read(word_keys)
         unit = np.repeat(np.arange(len(units)), [len(ps) for ps in pieces])
-        self._units.learn(keys, np.bincount(unit, sizes, len(units)).astype(np.int64), ids)
+        self._learned.units.learn(keys, np.bincount(unit, sizes, len(units)).astype(np.int64), ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text's begin (and the last
         end)."""
-        if len(self._words) > REMEMBERED or len(self._units) > REMEMBERED:
-            self._words, self._units = Known(np.int32), Known(np.int32)
+        if len(self._learned.words) > REMEMBERED or len(self._learned.units) > REMEMBERED:
+            self._learned.words, self._learned.units = Known(np.int32), Known(np.int32)
         data, bounds = words.encoded(texts)
         # White space and the word after it encode on their own, unless the word ends in a
         # wider white space (such as U+3000): then the text is one unit.
@@ -233,7 +242,7 @@ class Coder:
         raw = data.tobytes()
         while True:
             keys, first, index = np.unique(words.bytes_hash(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-            new = np.flatnonzero(self._units.missing(keys))
+            new = np.flatnonzero(self._learned.units.missing(keys))
             begin, end = cuts[first[new]], cuts[first[new] + 1]
             units = [raw[b:e].decode() for b, e in zip(begin.tolist(), end.tolist(), strict=True)]
             loose = np.array([u[-1] > "\x7f" and u[-1].isspace() for u in units], bool)
@@ -246,19 +255,19 @@ class Coder:
             cuts = cuts[~np.isin(text, whole) | np.isin(cuts, bounds)]
         if units:
             self._learn_units(keys[new], units)
-        sizes, ids = self._units.read(keys, index)
+        sizes, ids = self._learned.units.read(keys, index)
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all lists of ids, where list i is ``ids[bounds[i]:bounds[i + 1]]``, and
         where each list's begin. An id that the vocabulary lacks is an error."""
-        if len(self._runs) > REMEMBERED:
-            self._runs = Known(np.uint8)
+        if len(self._learned.runs) > REMEMBERED:
+            self._learned.runs = Known(np.uint8)
         # Runs of tokens that start where a word does repeat; each is decoded once.
         cuts = _marked(len(ids), np.flatnonzero(self._opens_word[ids]), bounds)
         hashes = words.ranges_hash(words.mix(ids.astype(np.uint64) + np.uint64(1)), cuts[:-1], cuts[1:])
         keys, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-        new = self._runs.missing(keys)
+        new = self._learned.runs.missing(keys)
         if new.any():
             begin, sizes = cuts[first[new]], np.diff(cuts)[first[new]]
             self._db.register("runs", pa.table({
@@ -266,21 +275,22 @@ class Coder:
                 "id": words.gather(ids, begin, sizes)}))
             digits, ends = words.encoded(self._db.sql(_DECODE).to_arrow_table().column("bytes").combine_chunks())
             decoded = np.frombuffer(bytes.fromhex(digits.tobytes().decode()), np.uint8)
-            self._runs.learn(keys[new], np.diff(ends) // 2, decoded)
-        sizes, data = self._runs.read(keys, index)
+            self._learned.runs.learn(keys[new], np.diff(ends) // 2, decoded)
+        sizes, data = self._learned.runs.read(keys, index)
         return data, np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, bounds)]
 
 
-_coders: dict[int, Coder] = {}
+_learned: dict[int, Learned] = {}
 
 
 def _coder(vocabulary: Vocabulary) -> Coder:
-    """One coder per worker process and vocabulary size, kept between partitions."""
+    """A coder for one partition. Only what it learns stays in the worker process for the next
+    one: the database takes several times that room, also while later jobs run there."""
     key = hash((len(vocabulary.tokens), vocabulary.merges.tobytes()))
-    if key not in _coders:
-        _coders.clear()
-        _coders[key] = Coder(vocabulary)
-    return _coders[key]
+    if key not in _learned:
+        _learned.clear()
+        _learned[key] = Learned()
+    return Coder(vocabulary, _learned[key])
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: list[str], into: str = "tokens") -> DataFrame:

@@ -105,4 +105,5 @@ def text_results(text: Column, fields: str, setup: Callable[[], TextFunction], m
                     [pa.array(found[n], k) for n, k in zip(result.names, kinds, strict=True)], result.names))
             yield pa.concat_arrays(parts)
 
-    return run(text)
+    # Else Spark runs it once more, in a second worker, for a filter on its result.
+    return run.asNondeterministic()(text)
